@@ -74,3 +74,33 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(hpath)]
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a pure-Python package importable by the session's Python workers.
+
+    This is what ``spark-submit --py-files`` does: the package is zipped on
+    the driver and distributed with ``addPyFile``. Needed where a job sends
+    library functions to executors (Python UDFs and Arrow functions) and
+    the library is not installed on the cluster's Python.
+    """
+    import os
+    import zipfile
+
+    key = (id(spark.sparkContext), package.__name__)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
