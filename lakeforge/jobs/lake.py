@@ -187,7 +187,7 @@ def lake_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 LATE_ARRIVALS_SQL = """
 SELECT partition_version, dt, count(*) AS n_rows,
-       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(strptime(dt, '%Y-%m-%d')) > 48 * 3600 * 1000000) AS n_late,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(strptime(dt, '%Y-%m-%d')) > 172800000000) AS n_late,
        count(*) FILTER (WHERE ingested_at < strptime(dt, '%Y-%m-%d')) AS n_early,
        max(epoch_us(ingested_at) - epoch_us(strptime(dt, '%Y-%m-%d'))) / 3600000000.0 AS max_delay_hours
 FROM token_lake GROUP BY ALL

@@ -119,14 +119,15 @@ def delimited_text_column(df: DataFrame, sep: str = ",") -> DataFrame:
 
 
 def check_delimitable(df: DataFrame, sep: str = ",") -> None:
-    """Raise if any string value holds the separator or a line break.
+    """Raise if any string value holds the separator or a line feed.
 
     Such a value cannot be written unquoted without shifting or splitting the
-    row, so the export refuses it before writing anything.
+    row, so the export refuses it before writing anything. A carriage return
+    is kept: lines are split on line feeds only, so it reads back unchanged.
     """
     from pyspark.sql.types import StringType
 
-    bad_chars = [sep, "\n", "\r"]
+    bad_chars = [sep, "\n"]
     conds = []
     for f in df.schema.fields:
         if isinstance(f.dataType, StringType):
