@@ -17,11 +17,22 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def by_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write, without a hot writer task.
+
+    The ``rebalance`` hint shuffles by the partition columns, and adaptive
+    execution then splits a partition that is far larger than the rest over
+    several tasks (and merges tiny ones), so one huge day is written as a few
+    files in parallel while small days stay one file each.
+    """
+    return df.hint("rebalance", *by)
+
+
 def parquet_overwrite_partitioned(df: DataFrame, path: str, by: str | Sequence[str], codec: str = "snappy") -> None:
     """Replace the whole dataset at ``path``, including partitions absent from ``df``."""
     by = _as_list(by)
     (
-        df.repartition(*by)
+        by_partition(df, by)
         .write.option("partitionOverwriteMode", "static")
         .partitionBy(*by)
         .mode("overwrite")
@@ -32,14 +43,14 @@ def parquet_overwrite_partitioned(df: DataFrame, path: str, by: str | Sequence[s
 def parquet_append_partitioned(df: DataFrame, path: str, by: str | Sequence[str], codec: str = "snappy") -> None:
     """Add rows to the partitions of ``path``; existing rows and duplicates stay."""
     by = _as_list(by)
-    df.repartition(*by).write.partitionBy(*by).mode("append").parquet(path, compression=codec)
+    by_partition(df, by).write.partitionBy(*by).mode("append").parquet(path, compression=codec)
 
 
 def parquet_overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str], codec: str = "snappy") -> None:
     """Replace only the partitions present in ``df``; all other partitions keep their files."""
     by = _as_list(by)
     (
-        df.repartition(*by)
+        by_partition(df, by)
         .write.option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .mode("overwrite")

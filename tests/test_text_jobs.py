@@ -163,3 +163,17 @@ def test_text_export_refuses_a_separator_inside_a_value(spark):
     df = spark.createDataFrame([("a,b", 1)], "s string, i int")
     with pytest.raises(ValueError):
         crime.writers.delimited_write(df, workspace.fresh_dir(spark, "refused"))
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_token_csv_renamed_matches_python_csv(spark, request, which):
+    from lakeforge.jobs import tokens
+
+    root = request.getfixturevalue(which)
+    out = tokens.tokens_csv_renamed(spark, root)
+    assert out.columns == ["sentenceid", "tokenid", "semioticclass", "inputtoken", "outputtoken"]
+    want = []
+    for names, rec in _csv_records(_lines(root, "token_csv_lines")):
+        value = {n: (rec[i] if i < len(rec) and rec[i] != "" else None) for i, n in enumerate(names)}
+        want.append(tuple(value.get(h.lower()) for h in tokens.HEADER))
+    assert sorted(rows_of_spark(out), key=repr) == sorted(want, key=repr)
