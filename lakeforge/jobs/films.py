@@ -89,10 +89,11 @@ def films_bucketed_table(spark: SparkSession, root: str) -> DataFrame:
 
 def films_sql_view(spark: SparkSession, root: str) -> DataFrame:
     """Name the films as a session view and ask SQL for films per year and the best rating."""
+    from lakeforge.plans import tables
+
     view = "film_stats_view"
-    films(spark, root).createOrReplaceTempView(view)
-    return spark.sql(
-        f"SELECT year, count(*) AS n_films, max(avg_ratings) AS best_rating FROM {view} GROUP BY year"
+    return tables.sql_over_view(
+        films(spark, root), view, f"SELECT year, count(*) AS n_films, max(avg_ratings) AS best_rating FROM {view} GROUP BY year"
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from lakeforge.functions.paths import last_segment, path_parts
 from lakeforge.operators import filters, ranking
 from lakeforge.plans import workspace
 from lakeforge.sinks import writers
@@ -258,11 +259,8 @@ def source_file_tag(spark: SparkSession, lake_root: str) -> DataFrame:
     df = spark.read.schema(schema).parquet(lake_root)
     rel = partitions.relative_to(spark, lake_root, "_path")
     tagged = df.select("row_id", F.col("_metadata.file_path").alias("_path"))
-    return tagged.select(
-        "row_id",
-        F.regexp_replace(rel, "/[^/]*$", "").alias("parent"),
-        F.substring_index(F.col("_path"), "/", -1).alias("file_name"),
-    )
+    parent, _ = path_parts(rel)
+    return tagged.select("row_id", parent.alias("parent"), last_segment(F.col("_path")).alias("file_name"))
 
 
 def partition_preview(
