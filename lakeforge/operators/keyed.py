@@ -33,11 +33,17 @@ def cell_versions(rows: DataFrame, key: str, version: Sequence[str], columns: Se
     return rows.groupBy(key).agg(*aggs)
 
 
-def merge_cells(current: DataFrame | None, batch: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Merge two cell-version tables; cells with a later version win, NULL cells never do."""
-    if current is None:
+def merge_cells(
+    current: DataFrame | None, batch: DataFrame, key: str, columns: Sequence[str], regroup: bool = False
+) -> DataFrame:
+    """Merge cell-version tables; cells with a later version win, NULL cells never do.
+
+    ``batch`` may itself hold several rows per key (a union of deltas) when
+    ``regroup`` is set.
+    """
+    if current is None and not regroup:
         return batch
-    both = current.unionByName(batch)
+    both = batch if current is None else current.unionByName(batch)
     return both.groupBy(key).agg(*[F.max(c).alias(c) for c in list(columns) + [LAST]])
 
 

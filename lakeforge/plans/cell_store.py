@@ -1,0 +1,106 @@
+"""A keyed table kept as a base snapshot plus per-batch deltas of cell versions.
+
+Loading a batch writes only that batch's cells (one row per key, each column
+with the version that wrote it), so the cost of a load grows with the batch,
+not with the table. Reading merges the newest committed base with the deltas
+written after it; every few batches the merged table is written as a new
+base, which bounds how many deltas a read must merge.
+
+Folders are numbered in load order: ``delta-<n>`` holds batch ``n``,
+``base-<n>`` holds everything up to and including batch ``n``. A folder
+counts only once its write committed (``_SUCCESS``), so a load or compaction
+cut short is ignored, and a batch loaded twice changes nothing because the
+merge (latest version per cell) is idempotent. Nothing is ever deleted;
+superseded folders can be expired by retention outside the job.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeforge.operators import keyed
+from lakeforge.plans import workspace
+
+_FOLDER = re.compile(r"^(base|delta)-(\d+)$")
+
+
+class CellStore:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        version: Sequence[str],
+        columns: Sequence[str],
+        compact_every: int = 8,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.version = list(version)
+        self.columns = list(columns)
+        self.compact_every = compact_every
+
+    def _folders(self) -> list[tuple[str, int, bool]]:
+        out = []
+        for name in workspace.list_dir(self.spark, self.root):
+            m = _FOLDER.match(name)
+            if m:
+                done = workspace.path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")
+                out.append((m.group(1), int(m.group(2)), done))
+        return sorted(out, key=lambda f: f[1])
+
+    def _live(self) -> tuple[int | None, list[int]]:
+        """The newest committed base and the committed deltas after it."""
+        folders = self._folders()
+        bases = [n for kind, n, done in folders if kind == "base" and done]
+        base = bases[-1] if bases else None
+        deltas = [n for kind, n, done in folders if kind == "delta" and done and (base is None or n > base)]
+        return base, deltas
+
+    def cells(self) -> DataFrame | None:
+        """The merged cell table, or None before the first load."""
+        base, deltas = self._live()
+        parts = ([f"{self.root}/base-{base:012d}"] if base is not None else []) + [
+            f"{self.root}/delta-{n:012d}" for n in deltas
+        ]
+        if not parts:
+            return None
+        frames = [self.spark.read.parquet(p) for p in parts]
+        if len(frames) == 1:
+            return frames[0]
+        union = frames[0]
+        for f in frames[1:]:
+            union = union.unionByName(f)
+        return keyed.merge_cells(None, union, self.key, self.columns, regroup=True)
+
+    def _next_number(self) -> int:
+        folders = self._folders()
+        return (folders[-1][1] if folders else 0) + 1
+
+    def load(self, rows: DataFrame) -> int:
+        """Write one batch of rows (key, version columns, value columns) as a delta; returns its number."""
+        delta = keyed.cell_versions(rows, self.key, self.version, self.columns)
+        number = self._next_number()
+        delta.write.mode("errorifexists").parquet(f"{self.root}/delta-{number:012d}")
+        _, deltas = self._live()
+        if len(deltas) >= self.compact_every:
+            self.compact()
+        return number
+
+    def compact(self) -> None:
+        """Write the merged table as a new base covering every committed delta."""
+        base, deltas = self._live()
+        if not deltas:
+            return
+        merged = self.cells()
+        merged.write.mode("errorifexists").parquet(f"{self.root}/base-{deltas[-1]:012d}")
+
+    def table(self, last_prefix: str = "last_") -> DataFrame:
+        cells = self.cells()
+        if cells is None:
+            raise FileNotFoundError(f"nothing loaded under {self.root}")
+        return keyed.keyed_view(cells, self.key, self.columns, self.version, last_prefix)

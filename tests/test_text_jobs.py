@@ -112,6 +112,11 @@ def test_keyed_upsert_equals_brute_force_in_any_split(spark, request, which):
     got_split = {r[0]: tuple(r[1:]) for r in store.table().collect()}
     assert got_split == want
 
+    store.compact()
+    store.apply(crime.staged_rows(lines.where(lines.source_file == files[-1])))
+    got_compacted = {r[0]: tuple(r[1:]) for r in store.table().collect()}
+    assert got_compacted == want
+
 
 def test_keyed_cells_one_row_per_non_null_column(spark, tables):
     keyed = crime.crime_keyed_upsert(spark, tables)
