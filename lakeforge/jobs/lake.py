@@ -339,3 +339,24 @@ def load_new_partitions(
     )
     entries.write.mode("append").parquet(registry_path)
     return report.select("partition_version", "dt", "action", "n_rows")
+
+
+def partition_file_sizes(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per lake partition: data files, rows, total bytes and smallest and largest file, for compaction planning.
+
+    File sizes come from ``_metadata.file_size`` of the rows read, so only
+    files holding rows count. One grouped pass per (partition, file), then per
+    partition.
+    """
+    schema = partitions.with_partition_columns(StructType([]), PARTITION_KEYS)
+    df = spark.read.schema(schema).parquet(lake_root)
+    per_file = df.groupBy(*PARTITION_KEYS, F.col("_metadata.file_path").alias("_file")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.col("_metadata.file_size")).alias("_bytes")
+    )
+    return per_file.groupBy(*PARTITION_KEYS).agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_bytes").alias("total_bytes"),
+        F.min("_bytes").alias("min_file_bytes"),
+        F.max("_bytes").alias("max_file_bytes"),
+    )

@@ -154,3 +154,17 @@ def test_file_counts_and_tags_on_a_built_lake(spark, tables, tmp_path):
     assert drift[("v1", "2023-01-01")] == ["outputtoken"]
     with pytest.raises(FileNotFoundError):
         L.partition_preview(spark, root, "v1", ["2023-02-22", "1999-01-01"])
+
+
+def test_partition_file_sizes_on_a_built_lake(spark, tables):
+    lake_base, _ = build_lake(tables)
+    root = os.path.join(lake_base, "raw/portal/profile")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in L.partition_file_sizes(spark, root).collect()}
+    want = duck(tables).sql(
+        "SELECT partition_version, dt, count(DISTINCT source_file), count(*) FROM token_lake GROUP BY ALL"
+    ).fetchall()
+    assert len(got) == len(want)
+    for pv, dt, files, rows in want:
+        n_files, n_rows, total, smallest, largest = got[(pv, dt)]
+        assert (n_files, n_rows) == (files, rows)
+        assert 0 < smallest <= largest <= total

@@ -182,3 +182,9 @@ def test_token_csv_renamed_matches_python_csv(spark, request, which):
         value = {n: (rec[i] if i < len(rec) and rec[i] != "" else None) for i, n in enumerate(names)}
         want.append(tuple(value.get(h.lower()) for h in tokens.HEADER))
     assert sorted(rows_of_spark(out), key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_keyed_rejects_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(crime.crime_keyed_rejects(spark, root), duck(root), crime.KEYED_REJECTS_SQL)
