@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.jobs import crime
-from lakeforge.sources.lines import split_whole_text
+from lakeforge.sources.lines import number_lines, with_split_columns
 
 
 def start_crime_upsert(
@@ -36,15 +36,15 @@ def start_crime_upsert(
     polling for new files.
     """
     store = crime.KeyedStore(spark, store_root)
-    files = (
+    files = with_split_columns(
         spark.readStream.option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
-        .text(landing_root, wholetext=True)
-        .selectExpr("_metadata.file_path AS _file", "value")
+        .text(landing_root, lineSep="\n")
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = split_whole_text(batch.sparkSession, batch, landing_root)
+        # A micro-batch holds whole new files, read in splits; number their lines like a batch read.
+        lines = number_lines(batch.sparkSession, batch, landing_root)
         store.apply(crime.staged_rows(lines))
 
     writer = files.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
