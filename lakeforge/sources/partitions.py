@@ -70,9 +70,12 @@ def partition_scan(
     prefix = [fixed] if fixed else []
     keys = [k for k, _ in prefix] + [key]
     paths = []
+    # One listing of the parent folder answers which requested partitions exist.
+    parent = partition_path(root, prefix) if prefix else root.rstrip("/")
+    present = set(workspace.list_dir(spark, parent))
     for v in dict.fromkeys(values):
         p = partition_path(root, prefix + [(key, v)])
-        if workspace.path_exists(spark, p):
+        if f"{key}={escape_partition_value(v)}" in present:
             paths.append(p)
         elif on_missing == "error":
             raise PartitionNotFound(p)

@@ -168,3 +168,19 @@ def test_partition_file_sizes_on_a_built_lake(spark, tables):
         n_files, n_rows, total, smallest, largest = got[(pv, dt)]
         assert (n_files, n_rows) == (files, rows)
         assert 0 < smallest <= largest <= total
+
+
+def test_a_partition_with_only_an_empty_file_counts_zero_files(spark, tables, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    lake_base, _ = build_lake(tables)
+    root = os.path.join(lake_base, "raw/portal/profile")
+    folder = os.path.join(root, "partition_version=v1", "dt=2023-04-30")
+    os.makedirs(folder, exist_ok=True)
+    for f in os.listdir(folder):
+        os.remove(os.path.join(folder, f))
+    # made-up empty file: the folder exists but holds no rows
+    pq.write_table(pa.table({"row_id": pa.array([], pa.int64())}), os.path.join(folder, "empty.parquet"))
+    report = dict(rows_of_spark(L.partition_file_counts(spark, root, str(tmp_path / "report"))))
+    assert report["dt=2023-04-30"] == 0
