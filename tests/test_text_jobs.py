@@ -188,3 +188,61 @@ def test_token_csv_renamed_matches_python_csv(spark, request, which):
 def test_keyed_rejects_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same_rows(crime.crime_keyed_rejects(spark, root), duck(root), crime.KEYED_REJECTS_SQL)
+
+
+def _records_with_lines(rows):
+    """Brute force: (file, first line, {header name: value}) per CSV record, header per file."""
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["source_file"], []).append((r["line_no"], re.sub("\r$", "", r["line"])))
+    out = []
+    for f, lines in by_file.items():
+        lines.sort()
+        header, buf, start, quotes = None, [], None, 0
+        for n, line in lines:
+            if not buf and line == "":
+                continue
+            if not buf:
+                start = n
+            buf.append(line)
+            quotes += line.count('"')
+            if quotes % 2:
+                continue
+            rec = next(csv.reader(io.StringIO("\n".join(buf))))
+            buf, quotes = [], 0
+            if header is None:
+                header = [h.strip().lower() for h in rec]
+                continue
+            out.append((f, start, {h: (rec[i] if i < len(rec) and rec[i] != "" else None) for i, h in enumerate(header)}))
+    return out
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_vaccination_latest_per_country_matches_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    best = {}
+    for f, n, rec in _records_with_lines(_lines(root, "vaccination_lines")):
+        key = rec.get("iso_code")
+        rank = (rec.get("date") or "", f, n)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, rec)
+
+    def whole(v):
+        return int(v.split(".")[0]) if v is not None and re.fullmatch(r"-?[0-9]+(\.0)?", v) else None
+
+    def number(v):
+        return float(v) if v is not None and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) else None
+
+    want = {
+        k: (r["date"], r["country"], whole(r["people_fully_vaccinated"]), whole(r["population"]), number(r["ratio"]))
+        for k, (_, r) in best.items()
+    }
+    got = {r[0]: tuple(r[1:]) for r in vaccination.vaccination_latest_per_country(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_crime_staged_rows_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    staged = crime.staged_rows(crime.crime_lines(spark, root)).select(*crime.COLUMNS)
+    assert_same_rows(staged, duck(root), crime.MANAGED_LOAD_SQL)
