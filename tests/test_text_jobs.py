@@ -246,3 +246,12 @@ def test_crime_staged_rows_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     staged = crime.staged_rows(crime.crime_lines(spark, root)).select(*crime.COLUMNS)
     assert_same_rows(staged, duck(root), crime.MANAGED_LOAD_SQL)
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_keyed_upsert_and_corrections_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    con = duck(root)
+    keyed = crime.keyed_upsert(spark, crime.crime_lines(spark, root), workspace.fresh_dir(spark, "keyed-sql"))
+    assert_same_rows(keyed, con, crime.KEYED_UPSERT_SQL)
+    assert_same_rows(crime.crime_incident_corrections(spark, root), con, crime.INCIDENT_CORRECTIONS_SQL)
