@@ -255,3 +255,10 @@ def test_keyed_upsert_and_corrections_match_sql(spark, request, which):
     keyed = crime.keyed_upsert(spark, crime.crime_lines(spark, root), workspace.fresh_dir(spark, "keyed-sql"))
     assert_same_rows(keyed, con, crime.KEYED_UPSERT_SQL)
     assert_same_rows(crime.crime_incident_corrections(spark, root), con, crime.INCIDENT_CORRECTIONS_SQL)
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_keyed_cells_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    keyed = crime.keyed_upsert(spark, crime.crime_lines(spark, root), workspace.fresh_dir(spark, "cells-sql"))
+    assert_same_rows(crime.keyed_cells(keyed), duck(root), crime.KEYED_CELLS_SQL)
