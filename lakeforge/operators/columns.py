@@ -22,7 +22,7 @@ def add_typed_null(df: DataFrame, name: str, dtype: DataType | str) -> DataFrame
     """Add a column that is NULL in every row but carries a real type.
 
     File formats such as CSV and ORC cannot store an untyped NULL column, so the
-    cast is part of the contract, not decoration.
+    cast is required, not decoration.
     """
     return df.withColumn(name, F.lit(None).cast(dtype))
 
