@@ -318,7 +318,9 @@ def load_new_partitions(
     from lakeforge.plans import audit
 
     registry = spark.read.parquet(registry_path)
-    registered = registry.where(F.col("table_name") == table_name).select(
+    registered = registry.where(
+        (F.col("table_name") == table_name) & (F.size("partition_values") == len(PARTITION_KEYS))
+    ).select(
         F.col("partition_values")[0].alias("partition_version"), F.col("partition_values")[1].alias("dt")
     )
     actions = audit.new_partition_actions(batch, registered, PARTITION_KEYS)
