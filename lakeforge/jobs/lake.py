@@ -362,3 +362,27 @@ def partition_file_sizes(spark: SparkSession, lake_root: str) -> DataFrame:
         F.min("_bytes").alias("min_file_bytes"),
         F.max("_bytes").alias("max_file_bytes"),
     )
+
+
+NEW_PARTITION_LOAD_SQL = """
+WITH b AS (SELECT partition_version, dt, count(*) AS n_rows FROM token_lake GROUP BY ALL),
+r AS (SELECT DISTINCT partition_values[1] AS pv, partition_values[2] AS day FROM partition_registry
+      WHERE table_name = 'token_lake' AND len(partition_values) = 2)
+SELECT b.partition_version, b.dt, CASE WHEN r.pv IS NULL THEN 'loaded' ELSE 'exists' END AS action, b.n_rows
+FROM b LEFT JOIN r ON b.partition_version = r.pv AND b.dt = r.day
+"""
+
+PARTITION_FILE_COUNTS_SQL = """
+WITH days AS (SELECT strftime(d, '%Y-%m-%d') AS dt FROM range(DATE '2023-01-01', DATE '2023-05-01', INTERVAL 1 DAY) t(d)),
+c AS (SELECT dt, count(DISTINCT source_file) AS n FROM token_lake WHERE partition_version = 'v1' GROUP BY dt)
+SELECT 'dt=' || days.dt AS partition_date, coalesce(c.n, 0)::BIGINT AS file_count FROM days LEFT JOIN c USING (dt)
+"""
+
+SOURCE_FILE_TAG_SQL = """
+SELECT row_id, 'partition_version=' || partition_version || '/dt=' || dt AS parent, source_file AS file_name
+FROM token_lake
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = "SELECT partition_version, dt, count(*) AS n_rows, list_filter([" + ", ".join(
+    f"CASE WHEN count({c}) = 0 THEN '{c}' END" for c in sorted(DRIFT_WATCHED)
+) + "], lambda x: x IS NOT NULL) AS absent_columns FROM token_lake GROUP BY ALL"
