@@ -97,6 +97,7 @@ FROM token_lake GROUP BY ALL
 
 def profile_skew(lake: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` profiles by row count with their share of all rows and their number of days."""
+    # The total is a column-free count: Parquet answers it from file footers.
     total = lake.select(F.count(F.lit(1))).scalar()
     per_profile = (
         lake.where(F.col("profile_id").isNotNull())
