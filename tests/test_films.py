@@ -78,3 +78,8 @@ def test_rank_matches_window_on_skewed_ties(spark):
     got = ranking.rank_by_counts(df, "v", rank_name="r", slices=7)
     want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").asc_nulls_first())))
     assert sorted(rows_of_spark(got.select("id", "r"))) == sorted(rows_of_spark(want.select("id", "r")))
+
+
+def test_bucketed_table_writes_one_file_per_bucket(spark, tables):
+    saved = J.films_bucketed_table(spark, tables)
+    assert 0 < len(saved.inputFiles()) <= 10
