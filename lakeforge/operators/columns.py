@@ -71,6 +71,46 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
+_INTEGER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def infer_text_types(df: DataFrame, cols: Sequence[str]) -> dict[str, str]:
+    """The narrowest of int, bigint, double, boolean or string that every non-NULL value of each text column reads as.
+
+    One aggregate pass (partial per task, one row out) decides all columns;
+    a column with no values stays a string.
+    """
+    checks = []
+    for c in cols:
+        v = F.col(c)
+        seen = F.max(v.isNotNull())
+        checks += [
+            seen.alias(f"{c}__seen"),
+            F.bool_and(F.when(v.isNotNull(), v.rlike(_INTEGER) & F.expr(f"try_cast(`{c}` AS INT)").isNotNull())).alias(f"{c}__int"),
+            F.bool_and(F.when(v.isNotNull(), v.rlike(_INTEGER) & F.expr(f"try_cast(`{c}` AS BIGINT)").isNotNull())).alias(f"{c}__bigint"),
+            F.bool_and(F.when(v.isNotNull(), v.rlike(_NUMBER))).alias(f"{c}__double"),
+            F.bool_and(F.when(v.isNotNull(), F.lower(v).isin("true", "false"))).alias(f"{c}__boolean"),
+        ]
+    row = df.agg(*checks).head()
+    types = {}
+    for c in cols:
+        if not row[f"{c}__seen"]:
+            types[c] = "string"
+            continue
+        types[c] = next((t for t in ("int", "bigint", "double", "boolean") if row[f"{c}__{t}"]), "string")
+    return types
+
+
+def retype_then_stringify(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Read text columns as their inferred types, then turn them back into text (``007`` becomes ``7``)."""
+    cols = list(cols) if cols is not None else df.columns
+    types = infer_text_types(df, cols)
+    return df.select(
+        [F.expr(f"try_cast(`{c}` AS {types[c]})").cast("string").alias(c) if c in types else F.col(c) for c in df.columns]
+    )
+
+
 def cast_all_to_string(df: DataFrame) -> DataFrame:
     """Cast every column to string, keeping names and NULLs."""
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])

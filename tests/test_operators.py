@@ -71,3 +71,18 @@ def test_ranks_match_sql_rank_with_nulls_and_ties(spark):
     got = ranking.rank_in_group(df, "g", "v", "r").select("id", "r")
     want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).alias("r"))
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
+
+
+def test_text_types_are_inferred_then_stringified(spark):
+    # made-up text columns: padded integers, a decimal, words, booleans, an all-NULL column
+    df = spark.createDataFrame(
+        [("007", "1", "x", "true", None), ("12", "2.5", "7", "False", None), (None, "3e2", "y", None, None)],
+        "a string, b string, c string, d string, e string",
+    )
+    assert columns.infer_text_types(df, df.columns) == {
+        "a": "int", "b": "double", "c": "string", "d": "boolean", "e": "string",
+    }
+    got = sorted(rows_of_spark(columns.retype_then_stringify(df)), key=repr)
+    assert got == sorted(
+        [("7", "1.0", "x", "true", None), ("12", "2.5", "7", "false", None), (None, "300.0", "y", None, None)], key=repr
+    )
