@@ -28,6 +28,13 @@ _FOLDER = re.compile(r"^(base|delta)-(\d+)$")
 
 
 class CellStore:
+    """A keyed table under ``root``: one row per ``key``, each of ``columns`` holding its latest value.
+
+    ``version`` names the columns that order rows (for example source file
+    and line number); a later version wins per column, and a NULL never
+    overwrites a value. A new base is written after ``compact_every`` deltas.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
