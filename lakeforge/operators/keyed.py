@@ -21,15 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LAST = "_last"
+ROWS = "_rows"
 
 
 def cell_versions(rows: DataFrame, key: str, version: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Collapse rows to one row per key of per-column (version, value) cells."""
+    """Collapse rows to one row per key of per-column (version, value) cells, with the key's row count.
+
+    Rows whose key is NULL form one group too: it only carries the count of
+    rows that could not be keyed, and every keyed view leaves it out.
+    """
     ver = [F.col(v) for v in version]
     aggs = [
         F.max(F.when(F.col(c).isNotNull(), F.struct(*ver, F.col(c).alias("x")))).alias(c) for c in columns
     ]
     aggs.append(F.max(F.struct(*ver)).alias(LAST))
+    aggs.append(F.count(F.lit(1)).alias(ROWS))
     return rows.groupBy(key).agg(*aggs)
 
 
@@ -44,18 +50,23 @@ def merge_cells(
     if current is None and not regroup:
         return batch
     both = batch if current is None else current.unionByName(batch)
-    return both.groupBy(key).agg(*[F.max(c).alias(c) for c in list(columns) + [LAST]])
+    return both.groupBy(key).agg(*[F.max(c).alias(c) for c in list(columns) + [LAST]], F.sum(ROWS).alias(ROWS))
 
 
 def keyed_view(cells: DataFrame, key: str, columns: Sequence[str], version: Sequence[str], last_prefix: str = "last_") -> DataFrame:
     """The plain keyed table: the key, each column's latest value, and the key's latest version."""
-    return cells.select(
+    return cells.where(F.col(key).isNotNull()).select(
         key,
         *[F.col(f"{c}.x").alias(c) for c in columns],
         *[F.col(f"{LAST}.{v}").alias(f"{last_prefix}{v}") for v in version],
     )
 
 
+def blank_keys_to_null(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with an empty key given a NULL key, so they are counted, never stored."""
+    return rows.withColumn(key, F.when(F.col(key) != "", F.col(key)))
+
+
 def reject_blank_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those with a usable key and those whose key is NULL or ''."""
     ok = F.col(key).isNotNull() & (F.col(key) != "")

@@ -20,6 +20,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeforge.operators import keyed
 from lakeforge.plans import workspace
@@ -98,6 +99,15 @@ class CellStore:
             self.compact()
         return number
 
+    def load_counts(self, number: int) -> tuple[int, int]:
+        """Rows stored and rows rejected (NULL key) by the load numbered ``number``, read from its delta."""
+        delta = self.spark.read.parquet(f"{self.root}/delta-{number:012d}")
+        row = delta.agg(
+            F.sum(F.when(F.col(self.key).isNotNull(), F.col(keyed.ROWS))).alias("kept"),
+            F.sum(F.when(F.col(self.key).isNull(), F.col(keyed.ROWS))).alias("rejected"),
+        ).head()
+        return int(row["kept"] or 0), int(row["rejected"] or 0)
+
     def compact(self) -> None:
         """Write the merged table as a new base covering every committed delta."""
         base, deltas = self._live()

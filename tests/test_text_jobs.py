@@ -262,3 +262,15 @@ def test_keyed_cells_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     keyed = crime.keyed_upsert(spark, crime.crime_lines(spark, root), workspace.fresh_dir(spark, "cells-sql"))
     assert_same_rows(crime.keyed_cells(keyed), duck(root), crime.KEYED_CELLS_SQL)
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_keyed_load_counts_rejected_rows_in_the_same_pass(spark, request, which):
+    root = request.getfixturevalue(which)
+    lines = crime.crime_lines(spark, root)
+    store = crime.KeyedStore(spark, workspace.fresh_dir(spark, "keyed-counts"))
+    stats = store.apply(crime.staged_rows(lines))
+    staged = crime.staged_rows(lines)
+    blank = staged.where("incident_number IS NULL OR incident_number = ''").count()
+    assert stats == {"accepted": staged.count() - blank, "rejected": blank}
+    assert store.table().where("incident_number IS NULL").count() == 0
