@@ -67,12 +67,6 @@ def blank_keys_to_null(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.when(F.col(key) != "", F.col(key)))
 
 
-def reject_blank_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with a usable key and those whose key is NULL or ''."""
-    ok = F.col(key).isNotNull() & (F.col(key) != "")
-    return rows.where(ok), rows.where(~ok | F.col(key).isNull())
-
-
 def to_cells(df: DataFrame, key: str, columns: Sequence[str], family: str) -> DataFrame:
     """Lay a keyed table out as ``(row_key, family, qualifier, value)``, one row per non-NULL column.
 
