@@ -1,0 +1,8 @@
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def small_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
