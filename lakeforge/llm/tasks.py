@@ -50,3 +50,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
             end = max(at + 1, int(ends.searchsorted(base + max_bytes, "right")))
             yield batch.slice(at, end - at)
             at = end
+
+
+def without(df: DataFrame, dropped: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is not in the one-column table ``dropped``; rows with a null there stay."""
+    gone = stored(dropped.toDF("dropped_value").distinct(), "dropped")
+    return df.join(broadcast_if_small(gone), df[column] == gone["dropped_value"], "left_anti")
