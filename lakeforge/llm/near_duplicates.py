@@ -9,9 +9,8 @@ of pairs grows with the members and not with their square. Every pair is then
 confirmed on the full shingle sets.
 
 A star can miss a link between two members that are both unlike the centre.
-Buckets whose members are still in different components after a pass are
-therefore compared again around more centres, until every bucket lies in one
-component or all its members have been a centre.
+Buckets whose members are still in different components are therefore compared
+in full: small ones pair by pair, large ones in blocks inside tasks.
 """
 
 from __future__ import annotations
@@ -19,14 +18,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+import lakeforge
 from lakeforge.llm.components import connected_components
 from lakeforge.llm.tasks import broadcast_if_small, map_batches, slices, stored
 from lakeforge.llm.word_hashes import mix, white_space_words
+from lakeforge.plans.workspace import ship_package
 
 #: With 32 bands of 4 values, a pair at a similarity of 0.8 shares no bucket once in about 10 million.
 BANDS, BAND_VALUES = 32, 4
@@ -35,8 +36,8 @@ BINS = BANDS * BAND_VALUES
 _BORROW = np.random.default_rng(20_240_229).integers(0, BINS, (4096, BINS))
 _EDGES = np.arange(BINS, dtype=np.uint64) * np.uint64(2**64 // BINS)
 _STEP = np.uint64(0x2545F4914F6CDD1D)
-#: Centres of a bucket in the second pass, and the growth from pass to pass.
-CENTRES, CENTRE_GROWTH = 8, 8
+#: Buckets up to this size are compared pair by pair where a star is not enough; texts in a block of larger ones.
+SMALL_BUCKET, BLOCK_TEXTS = 8, 2_000
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -146,36 +147,70 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
 
 
 def _grow_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Columns ``node``, ``component``: pass after pass of stars, until no bucket can add a link."""
-    pairs = members.where("node <> centre").select("node", "centre")
-    groups = stored(connected_components(_confirmed(pairs, sets, percent)), "groups")
-    done, centres = 1, CENTRES
-    while True:
-        rest = stored(_open_buckets(members, groups, done), "open")
-        if rest.isEmpty():
-            return groups
-        around = rest.where(F.col("place") <= done + centres).select(
-            "bucket", F.col("node").alias("centre"), F.col("component").alias("its_component"), F.col("place").alias("its_place")
-        )
-        pairs = rest.join(around, "bucket").where("place > its_place AND component <> its_component").select("node", "centre")
-        links = _confirmed(pairs, sets, percent)
-        if not links.isEmpty():
-            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = stored(connected_components(known.unionByName(links)), "groups")
-        done, centres = done + centres, centres * CENTRE_GROWTH
-
-
-def _open_buckets(members: DataFrame, groups: DataFrame, done: int) -> DataFrame:
-    """Members that have not been a centre yet, in buckets that hold several components; ``place`` 1 was the first centre."""
-    placed = members.join(groups, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"), F.xxhash64("bucket", "node").alias("order")
-    )
+    """Columns ``node``, ``component``: stars first, then what stars can miss in small and in large buckets."""
+    groups = stored(connected_components(_confirmed(members.where("node <> centre").select("node", "centre"), sets, percent)), "groups")
+    few = stored(_open_buckets(members, groups, f"n BETWEEN 3 AND {SMALL_BUCKET}"), "open")
+    other = few.select("bucket", F.col("node").alias("centre"), F.col("component").alias("its_component"))
+    pairs = few.join(other, "bucket").where("node < centre AND component <> its_component").select("node", "centre")
+    groups = _joined(groups, _confirmed(pairs, sets, percent))
+    many = stored(_open_buckets(members, groups, f"n > {SMALL_BUCKET}"), "open")
+    return _joined(groups, _regional_links(many, sets, percent))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    if links.isEmpty():
+        return groups
+    return stored(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)), "groups")
+
+
+def _open_buckets(members: DataFrame, groups: DataFrame, size: str) -> DataFrame:
+    """Members of the buckets of some ``size`` that hold several components."""
+    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     several = (
         placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where(f"n >= {done} + 2 AND low <> high").select("bucket")
+        .where(f"{size} AND low <> high").select("bucket")
+    )
+    return placed.join(several, "bucket")
+
+
+def _regional_links(many: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components that meet in large buckets.
+
+    Buckets with the same largest component make up a region. The region's
+    texts outside that component are compared with all of the region, block by
+    block inside tasks, and only links leave a task. This covers every pair of
+    these buckets without writing the pairs down.
+    """
+    by_size = many.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = by_size.groupBy("bucket").agg(F.max(F.struct("n", "component")).getField("component").alias("region"))
+    region = stored(many.join(largest, "bucket").select("region", "node", "component").distinct(), "regions")
+    parts = region.groupBy("region").agg(
+        F.expr(f"CAST(ceil(count(*) / {BLOCK_TEXTS}) AS int)").alias("rows"),
+        F.expr(f"CAST(ceil(count_if(component <> region) / {BLOCK_TEXTS}) AS int)").alias("columns"),
     )
-    in_bucket = Window.partitionBy("bucket").orderBy("order", "node")
-    return placed.join(several, "bucket").withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") > done)
+    full = region.join(parts, "region").join(sets, "node")
+    place = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    block = ["region", "r", "c"]
+    asked = full.withColumn("r", place("rows")).withColumn("c", every("columns")).select(*block, "node", "component", "shingles")
+    asking = full.where("component <> region").withColumn("c", place("columns")).withColumn("r", every("rows")).select(
+        *(F.col(name).alias(f"its_{name}") for name in (*block, "node", "component", "shingles")))
+
+    def links(rows: pd.DataFrame, askers: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(askers):
+            return pd.DataFrame({"a": [], "b": []})
+        found = []
+        sizes = rows["shingles"].map(len).to_numpy()
+        words, codes = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True)
+        starts, nodes, components = np.cumsum(sizes) - sizes, rows["node"].to_numpy(), rows["component"].to_numpy()
+        for node, component, own in zip(askers["its_node"], askers["its_component"], askers["its_shingles"], strict=True):
+            both = np.add.reduceat(np.isin(words, own, assume_unique=True)[codes], starts, dtype=np.int64)
+            alike = np.flatnonzero((100 * both >= percent * (sizes + len(own) - both)) & (components != component))
+            found += [(node, nodes[i]) for i in alike[np.unique(components[alike], return_index=True)[1]]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    ship_package(sets.sparkSession, lakeforge)
+    return stored(asked.groupBy(*block).cogroup(asking.groupBy("its_region", "its_r", "its_c")).applyInPandas(links, "a long, b long"), "links")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -25,7 +25,7 @@ def brute_force(docs, size=2, percent=80):
     return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
-def edited_copies(seed=3, bases=12, copies=9):
+def edited_copies(seed=3, bases=12, copies=14):
     """Made-up texts: each base and copies of it with ever more words replaced, so that links form chains."""
     rng = random.Random(seed)
     docs = []
