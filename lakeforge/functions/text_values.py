@@ -20,13 +20,13 @@ from __future__ import annotations
 
 import re
 
-# Text patterns (Java regex, written for SQL string literals).
-LENIENT_INT = r"^-?[0-9]+(\\.[0-9]*)?$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
-OPTIONALLY_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Text patterns (Java regex, written for SQL string literals). They end in \\z, as $ would let a line end follow.
+LENIENT_INT = r"^-?[0-9]+(\\.[0-9]*)?\\z"
+SIGNED_DIGITS = r"^-?[0-9]+\\z"
+OPTIONALLY_SIGNED_DIGITS = r"^[+-]?[0-9]+\\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 NULL_MARKER = "\\\\N"  # the two characters backslash and N, as a SQL literal body
 

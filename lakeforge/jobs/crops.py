@@ -55,7 +55,7 @@ def external_table(spark: SparkSession, text_root: str, name: str) -> DataFrame:
 def csv_scan_schema(spark: SparkSession, text_root: str) -> DataFrame:
     """Read headerless crop CSV into the declared nullable fields by position; bad numbers are NULL."""
     names = [c for c, _ in CSV_SCHEMA]
-    raw = csv_records.parse_csv_lines(read_lines(spark, text_root), names, header=False, keep=())
+    raw = csv_records.parse_csv_lines(read_lines(spark, text_root), names, header=False, keep=(), multi_line=False)
     return csv_records.typed_columns(raw, CSV_SCHEMA)
 
 

@@ -30,6 +30,7 @@ from lakeforge.operators import filters, ranking
 from lakeforge.plans import workspace
 from lakeforge.sinks import writers
 from lakeforge.sources import partitions
+from lakeforge.sources.lines import decoded_path
 from lakeforge.sources.tables import load_table
 
 LAKE_COLUMNS = [
@@ -261,7 +262,7 @@ def source_file_tag(spark: SparkSession, lake_root: str) -> DataFrame:
     rel = partitions.relative_to(spark, lake_root, "_path")
     tagged = df.select("row_id", F.col("_metadata.file_path").alias("_path"))
     parent, _ = path_parts(rel)
-    return tagged.select("row_id", parent.alias("parent"), last_segment(F.col("_path")).alias("file_name"))
+    return tagged.select("row_id", parent.alias("parent"), last_segment(decoded_path(F.col("_path"))).alias("file_name"))
 
 
 def partition_preview(
@@ -306,14 +307,14 @@ def partition_file_counts(spark: SparkSession, lake_root: str, report_path: str)
 
 
 def load_new_partitions(
-    spark: SparkSession, batch: DataFrame, registry_path: str, target_root: str, table_name: str, database: str
+    spark: SparkSession, batch: DataFrame, registry_path: str, target_root: str, table_name: str, database: str, batch_id: str
 ) -> DataFrame:
     """Load only batch partitions not yet in the catalog registry, register them, report every partition.
 
     The report is fixed (written) before anything else changes, so it reflects
-    the registry as it was. New partitions are written with dynamic partition
-    overwrite: they hold no rows yet, so this equals an append, and a retry
-    after a failure rewrites them instead of doubling them. Registration comes
+    the registry as it was. Rows are added to what a partition already holds,
+    as it may have data without being registered. ``batch_id`` names the
+    delivery: a retry under the same name adds nothing twice. Registration comes
     last; a second run reports every partition as existing and loads nothing.
     """
     from lakeforge.plans import audit
@@ -330,7 +331,7 @@ def load_new_partitions(
     report = spark.read.parquet(report_path)
     loaded = report.where(F.col("action") == "loaded").select(*PARTITION_KEYS)
     rows = batch.join(loaded, on=PARTITION_KEYS, how="left_semi")
-    audit.restore_partitions(rows, target_root, PARTITION_KEYS)
+    writers.parquet_append_batch(rows, target_root, PARTITION_KEYS, batch_id)
     name = F.concat(F.lit("partition_version="), F.col("partition_version"), F.lit("/dt="), F.col("dt"))
     entries = loaded.select(
         name.alias("partition_name"),

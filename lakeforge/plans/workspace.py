@@ -76,6 +76,24 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(hpath)]
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below ``source`` to the same folders below ``target``; names that begin with ``_`` or ``.`` stay."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = len(fs.makeQualified(root).toString()) + 1
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName()[0] not in "_.":
+            found.append(file)
+    for file in found:
+        place = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{file.toString()[prefix:]}")
+        fs.mkdirs(place.getParent())
+        if not fs.rename(file, place):
+            raise OSError(f"could not move {file.toString()} to {place.toString()}")
+
+
 _SHIPPED: set[tuple[int, str]] = set()
 
 

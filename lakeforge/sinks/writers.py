@@ -7,11 +7,14 @@ whole-dataset replace into a partial one (or the reverse).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.plans import workspace
+
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -46,6 +49,22 @@ def parquet_append_partitioned(df: DataFrame, path: str, by: str | Sequence[str]
     by_partition(df, by).write.partitionBy(*by).mode("append").parquet(path, compression=codec)
 
 
+def parquet_append_batch(df: DataFrame, path: str, by: str | Sequence[str], batch_id: str) -> None:
+    """Add rows to the partitions of ``path`` once, however often the call is repeated for ``batch_id``.
+
+    The rows are first written to a folder beside the partitions that readers
+    skip. Its files then move into place one by one; a repeated call finds the
+    finished folder and moves only what is left in it.
+    """
+    spark, by = df.sparkSession, _as_list(by)
+    batch = f"{path.rstrip('/')}/_batches/{batch_id}"
+    written = [f"{batch}/{name}" for name in workspace.list_dir(spark, batch) if workspace.path_exists(spark, f"{batch}/{name}/_SUCCESS")]
+    if not written:
+        written = [f"{batch}/{uuid.uuid4().hex}"]
+        by_partition(df, by).write.partitionBy(*by).parquet(written[0])
+    workspace.move_files(spark, min(written), path)
+
+
 def parquet_overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str], codec: str = "snappy") -> None:
     """Replace only the partitions present in ``df``; all other partitions keep their files."""
     by = _as_list(by)
@@ -80,10 +99,13 @@ def csv_report_write(df: DataFrame, path: str) -> None:
 def repartition_write(df: DataFrame, path: str, n: int, codec: str = "snappy") -> None:
     """Rewrite ``df`` as unpartitioned Parquet spread evenly over at most ``n`` files.
 
-    Round-robin repartitioning gives ``n`` partitions of nearly equal size, so
-    every file is non-empty whenever the input has at least ``n`` rows; an
-    empty task writes no file.
+    Every task deals its rows round-robin, which fills all files once there are
+    many more rows than files. Fewer rows are dealt from one task, to as many
+    files as there are rows at most, so that no file stays empty.
     """
+    few = df.limit(1_000 * n).count()
+    if few < 1_000 * n:
+        df, n = df.coalesce(1), max(1, min(n, few))
     df.repartition(n).write.mode("overwrite").parquet(path, compression=codec)
 
 

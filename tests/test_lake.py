@@ -122,16 +122,40 @@ def test_new_partition_load_twice_loads_nothing_the_second_time(spark, tables, t
     registry = str(tmp_path / "registry")
     load_table(spark, tables, "partition_registry").write.parquet(registry)
     batch = L.token_lake(spark, tables).select(*L.LAKE_COLUMNS)
-    first = L.load_new_partitions(spark, batch, registry, str(tmp_path / "target"), "token_lake", "raw_zone")
+    first = L.load_new_partitions(spark, batch, registry, str(tmp_path / "target"), "token_lake", "raw_zone", "b1")
     first_rows = rows_of_spark(first)
     assert any(r[2] == "loaded" for r in first_rows)
     loaded_rows = sum(r[3] for r in first_rows if r[2] == "loaded")
     assert spark.read.parquet(str(tmp_path / "target")).count() == loaded_rows
-    second = L.load_new_partitions(spark, batch, registry, str(tmp_path / "target"), "token_lake", "raw_zone")
+    second = L.load_new_partitions(spark, batch, registry, str(tmp_path / "target"), "token_lake", "raw_zone", "b1")
     assert all(r[2] == "exists" for r in rows_of_spark(second))
     assert spark.read.parquet(str(tmp_path / "target")).count() == loaded_rows
 
 
+def test_batch_append_keeps_live_rows_and_adds_a_batch_once(spark, tmp_path):
+    from lakeforge.sinks.writers import parquet_append_batch
+
+    target = str(tmp_path / "live")
+    rows = spark.createDataFrame([(1, "v1", "2023-01-01"), (2, "v1", "2023-01-02")], "row_id long, partition_version string, dt string")
+    rows.limit(1).write.partitionBy("partition_version", "dt").parquet(target)
+    for _ in range(2):  # the second call is a retry
+        parquet_append_batch(rows, target, ["partition_version", "dt"], "b1")
+    assert sorted(r.row_id for r in spark.read.parquet(target).collect()) == [1, 1, 2]
+
+
+def test_one_bad_request_does_not_stop_the_others(spark, tables, tmp_path):
+    import dataclasses
+
+    lake_base, backup_base = build_lake(tables)
+    runs = S.read_runs(load_table(spark, tables, "scramble_runs"))
+    good = next(r for r in runs if r.dates and not r.backup_enabled)
+    bad = dataclasses.replace(good, run_id="bad", attribute_name="no_such_column")
+    by_day = dataclasses.replace(good, run_id="by_day", attribute_name=good.key2, attribute_values=(good.dates[0], "1999-01-01"))
+    got = {r.run_id: r for r in S.validation_run(spark, [bad, good, by_day], lake_base, backup_base).collect()}
+    assert (got["bad"].status, got[good.run_id].status, got["by_day"].status) == ("failed", "done", "done")
+    assert good.dates[0] in got["by_day"].failed_values
+
+
 def test_file_counts_and_tags_on_a_built_lake(spark, tables, tmp_path):
     lake_base, _ = build_lake(tables)
     root = os.path.join(lake_base, "raw/portal/profile")
