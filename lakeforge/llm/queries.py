@@ -23,7 +23,7 @@ from lakeforge.llm.vector_search import nearest_vectors
 from lakeforge.sources.tables import load_table
 
 #: A fifth of all documents, by checksum of the id, is held out: models never learn from it.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,7 +46,7 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, by models that learn from the documents not held out."""
     docs = load_table(spark, tables, "documents")
-    return identify_languages(docs, learn_languages(docs.where(~HELD_OUT))).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "languages")
+    return identify_languages(docs, learn_languages(docs.where(f"NOT {HELD_OUT}"))).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "languages")
 
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,9 +58,9 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, by a lexicon learned from labelled documents not held out."""
     docs = load_table(spark, tables, "documents")
-    labels = load_table(spark, tables, "labels").select("doc_id", "toxic").where(~HELD_OUT)
+    labels = load_table(spark, tables, "labels").select("doc_id", "toxic").where(f"NOT {HELD_OUT}")
     lexicon = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, lexicon).select("doc_id", HELD_OUT.alias("held_out"), "score", "predicted")
+    return score_toxicity(docs, lexicon).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
