@@ -152,12 +152,8 @@ def _grow_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     few = stored(_open_buckets(members, groups, f"n BETWEEN 3 AND {SMALL_BUCKET}"), "open")
     other = few.select("bucket", F.col("node").alias("centre"), F.col("component").alias("its_component"))
     pairs = few.join(other, "bucket").where("node < centre AND component <> its_component").select("node", "centre")
-    groups = _joined(groups, _confirmed(pairs, sets, percent))
     many = stored(_open_buckets(members, groups, f"n > {SMALL_BUCKET}"), "open")
-    return _joined(groups, _regional_links(many, sets, percent))
-
-
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    links = _confirmed(pairs, sets, percent).unionByName(_regional_links(many, sets, percent))
     if links.isEmpty():
         return groups
     return stored(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)), "groups")
