@@ -2,8 +2,9 @@
 
 Texts are folded first: lower case, look-alike letters of other alphabets to
 Latin, digits to the letters they stand for. The lexicon is learned from
-labelled texts: word beginnings and whole words that toxic texts hold far more
-often, weighted by log odds. Whole words that begin like an entry but are
+labelled texts: word beginnings and whole words that make up a far larger share
+of the words of toxic texts, weighted by log odds. Shares count repeats, so a
+beginning that clean texts hit by chance still counts if toxic texts keep using it. Whole words that begin like an entry but are
 common in clean texts are exceptions. One Aho-Corasick automaton finds all
 entries in a pass over the text.
 """
@@ -22,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.tasks import map_batches, slices
+from lakeforge.llm.tasks import map_batches, slices, stored
 
 #: Cyrillic, Greek and full-width letters that look like Latin ones, and digits used as letters.
 LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһοαενικρτυ013457", "aeopcyxijsdhoaevikptuoieast") | {0xFF41 + i: 97 + i for i in range(26)}
-STEM_LENGTHS = range(4, 8)
+STEM_LENGTHS = range(4, 10)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -67,7 +68,7 @@ class Lexicon:
 
 
 def learn_lexicon(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic", order_col: str = "doc_id",
-                  max_rows: int = 20_000, least_odds: float = 2.5) -> Lexicon:
+                  max_rows: int = 20_000, least_odds: float = 3.0) -> Lexicon:
     """Learn from at most ``max_rows`` labelled texts, taken by a hash of ``order_col``.
 
     Rows without text or label teach nothing. If one of the two labels is
@@ -79,13 +80,15 @@ def learn_lexicon(labelled: DataFrame, *, text_col: str = "text", label_col: str
     if total > max_rows:
         rows = rows.where(F.pmod("order", F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
     rows = rows.select("text", "toxic")
-    counts = map_batches(rows, _entry_counts, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     n = rows.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
     if not n.toxic or not n.clean:
         return Lexicon({})
-    odds = F.log((F.col("toxic") + 0.5) / (n.toxic + 1)) - F.log((F.col("clean") + 0.5) / (n.clean + 1))
-    heavy = {r.entry: r for r in counts.withColumn("odds", odds).where((odds >= least_odds) & (F.col("toxic") >= max(5, n.toxic // 25))).collect()}
-    weights = {e: r.odds for e, r in heavy.items() if not any(e[:k] in heavy and heavy[e[:k]].odds >= r.odds - 0.7 for k in STEM_LENGTHS if k < len(e))}
+    counts = stored(map_batches(rows, _entry_counts, "entry string, texts long, toxic long, clean long").groupBy("entry").agg(
+        *(F.sum(c).alias(c) for c in ("texts", "toxic", "clean"))), "entries")
+    words = counts.where("entry = ''").first()
+    odds = F.log((F.col("toxic") + 0.5) / (words.toxic + 1)) - F.log((F.col("clean") + 0.5) / (words.clean + 1))
+    heavy = {r.entry: r for r in counts.withColumn("odds", odds).where((odds >= least_odds) & (F.col("texts") >= max(5, n.toxic // 25))).collect()}
+    weights = {e: r.odds for e, r in heavy.items() if e and not any(e[:k] in heavy and heavy[e[:k]].odds >= r.odds - 2 for k in STEM_LENGTHS if k < len(e))}
     stems = [e for e in weights if not e.endswith(" ")]
     clean_words = counts.where(F.col("entry").endswith(" ") & (F.col("clean") >= 3) & (odds < 0) & F.array_contains(
         F.lit(stems) if stems else F.array().cast("array<string>"), F.substring("entry", 1, STEM_LENGTHS[0])))
@@ -96,13 +99,23 @@ def learn_lexicon(labelled: DataFrame, *, text_col: str = "text", label_col: str
 
 
 def _entry_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic texts hold an entry, and how often it occurs in toxic and in clean texts; the empty entry counts all words.
+
+    A word that one text repeats adds one for each doubling, so a text that
+    says a word a thousand times does not decide its weight.
+    """
     for batch in slices(batches, "text"):
-        counts = Counter(), Counter()
+        texts, occurrences = Counter(), (Counter({"": 0}), Counter())
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-            words = set(_WORD.findall(fold(text)))
-            counts[bool(toxic)].update({w[:k] for w in words for k in STEM_LENGTHS if len(w) > k} | {w + " " for w in words if len(w) >= 3})
-        entries = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_pydict({"entry": pa.array(entries, pa.string()), "toxic": pa.array([counts[1][e] for e in entries], pa.int64()), "clean": pa.array([counts[0][e] for e in entries], pa.int64())})
+            own = Counter()
+            for word, n in Counter(_WORD.findall(fold(text))).items():
+                for entry in ("", *(word[:k] for k in STEM_LENGTHS if len(word) > k), *([word + " "] if len(word) >= 3 else [])):
+                    own[entry] += n.bit_length()
+            occurrences[bool(toxic)].update(own)
+            texts.update(own.keys() if toxic else ())
+        entries = list(occurrences[0].keys() | occurrences[1].keys())
+        yield pa.RecordBatch.from_pydict({"entry": pa.array(entries, pa.string())} | {
+            name: pa.array([found[e] for e in entries], pa.int64()) for name, found in (("texts", texts), ("toxic", occurrences[1]), ("clean", occurrences[0]))})
 
 
 def _measures(lexicon: Lexicon):
