@@ -15,19 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     only name the node. Each pass hangs all neighbours of a node onto the
     smallest one, first the larger neighbours and then the smaller ones, so
     long chains shorten by a factor each time and a node with very many links
-    costs one aggregate row per task. The passes end when the links no longer
-    change.
+    costs one aggregate row per task. The passes end when every node hangs
+    directly on the smallest one.
     """
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
     own = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("m")).distinct(), "links")
-    seen = _digest(edges)
-    while seen[0]:
+    while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)), "links")
-        now = _digest(edges)
-        if now == seen:
-            break
-        seen = now
     stars = edges.select(F.col("v").alias("node"), F.col("m").alias("component"))
     return (
         stars.unionByName(edges.select(F.col("m").alias("node"), F.col("m").alias("component")))
@@ -35,8 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
-def _digest(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("v", "m").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node, which itself hangs on none."""
+    ends = edges.select(F.col("v").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        edges.select(F.col("m").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs + holds > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
