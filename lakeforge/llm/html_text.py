@@ -4,8 +4,10 @@ Every run of text lies on a path of tags from the root to its block. For each
 path of a page the text length and punctuation are added up and divided by the
 number of blocks. A path's ratio is smoothed with those of the paths beside
 it, so a short heading shares the weight of its article; length and
-punctuation are fused, and paths well below the page's best are dropped.
-Blocks inside menus, footers, adverts and the like never count.
+punctuation are fused, and paths well below the page's best are dropped. An
+article or main element raises the ratio of the paths inside it. Short blocks
+of an article that has such a path stay with it. Blocks inside menus, footers,
+adverts and the like never count.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ BESIDE = re.compile(
 ARTICLE = frozenset(("article", "main"))
 #: Share of the best path's ratio that a path needs, and the weight of its neighbours in its own ratio.
 THRESHOLD, NEIGHBOURS = 0.1, 0.5
+#: What an article or main element multiplies the ratio of its paths by.
+RAISED = 3
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 
@@ -44,14 +48,16 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = [("", False)]  # tag, and whether it lies beside the article
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, whether it lies beside the article, number of the element
+        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []  # tag path, numbers of the elements on it, text
+        self.elements = 0
         self.parts: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((tuple(t for t, _ in self.open if t not in INLINE), text))
+            path, numbers = zip(*((tag, number) for tag, _, number in self.open if tag not in INLINE), strict=True)
+            self.blocks.append((path, numbers, text))
         self.parts.clear()
 
     def handle_starttag(self, tag, attrs):
@@ -68,7 +74,8 @@ class _Blocks(HTMLParser):
                 self._close(tag, until=("ul", "ol", "table", "dl"))
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")) if attrs else ""
         beside = self.open[-1][1] or tag in SKIPPED or bool(marks) and tag not in ("html", "body") and bool(BESIDE.search(marks))
-        self.open.append((tag, beside))
+        self.elements += 1
+        self.open.append((tag, beside, self.elements))
 
     def handle_startendtag(self, tag, attrs):
         self.parts.append(" ")
@@ -95,11 +102,6 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def _article(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path down to the element that marks the article; empty if none does."""
-    return next((path[:i + 1] for i, tag in enumerate(path) if tag in ARTICLE), ())
-
-
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by line ends; empty if there is none."""
     if not html:
@@ -108,26 +110,21 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     totals = defaultdict(lambda: [0, 0, 0])
-    for path, text in page.blocks:
+    for path, _, text in page.blocks:
         for key in (path, path[:-1] + ("*",)):
             total = totals[key]
             total[0] += len(text)
             total[1] += len(_PUNCTUATION.findall(text))
             total[2] += 1
     ratio = {}
-    for path in {path for path, _ in page.blocks}:
+    for path in {path for path, _, _ in page.blocks}:
         own, beside = ([length / n, marks / n] for length, marks, n in (totals[path], totals[path[:-1] + ("*",)]))
         length, marks = ((1 - NEIGHBOURS) * a + NEIGHBOURS * b for a, b in zip(own, beside, strict=True))
-        ratio[path] = length * (1 + marks)
-    articles = defaultdict(float)
-    for path in ratio:
-        articles[_article(path)] = max(articles[_article(path)], ratio[path])
-    if len(articles) > 1:
-        articles.pop((), None)  # a page that marks its article has nothing of it elsewhere
-    least = THRESHOLD * max(articles.values(), default=0)
-    # All paths of a marked article stand or fall together; without one, each path stands for itself.
-    chosen = {path for path in ratio if (article := _article(path)) in articles and (articles[article] if article else ratio[path]) >= least}
-    return "\n".join(text for path, text in page.blocks if path in chosen)
+        ratio[path] = length * (1 + marks) * (RAISED if ARTICLE.intersection(path) else 1)
+    least = THRESHOLD * max(ratio.values(), default=0)
+    chosen = [ratio[path] >= least for path, _, _ in page.blocks]
+    articles = {number for (path, numbers, _), good in zip(page.blocks, chosen, strict=True) if good for tag, number in zip(path, numbers, strict=True) if tag in ARTICLE}
+    return "\n".join(text for (_, numbers, text), good in zip(page.blocks, chosen, strict=True) if good or articles.intersection(numbers))
 
 
 def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -20,6 +20,19 @@ def test_page_without_a_marked_article():
     assert text.startswith("A long sentence") and text.endswith("Then less, though.") and "x" not in text.split("\n")
 
 
+STORY = "A long sentence, with much to say, and then some more of it. " * 5
+
+
+def test_story_beside_a_small_article():
+    page = f"<body><div><p>{STORY}</p><p>{STORY}</p></div><article><p>Read on</p></article></body>"
+    assert main_text(page) == "\n".join([STORY.strip()] * 2)
+
+
+def test_short_blocks_of_an_article():
+    page = f"<body><div>Some other text.</div><article><h1>Title</h1><section><p>{STORY}</p></section><ul><li>one</li></ul></article></body>"
+    assert main_text(page) == f"Title\n{STORY.strip()}\none"
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p>only <i>text"), (3, "u", "<p>only <i>text")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(pages).collect()) == [(1, ""), (2, ""), (3, "only text"), (3, "only text")]
