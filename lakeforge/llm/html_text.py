@@ -5,9 +5,10 @@ path of a page the text length and punctuation are added up and divided by the
 number of blocks. A path's ratio is smoothed with those of the paths beside
 it, so a short heading shares the weight of its article; length and
 punctuation are fused, and paths well below the page's best are dropped. An
-article or main element raises the ratio of the paths inside it. Short blocks
-of an article that has such a path stay with it. Blocks inside menus, footers,
-adverts and the like never count.
+article or main element raises the ratio of the paths inside it; a class, id or
+role that names a menu, an advert or the like lowers it. Short blocks stay with
+the article element, or between the blocks of the container, that was chosen.
+Text inside elements such as nav, footer and form never counts.
 """
 
 from __future__ import annotations
@@ -33,13 +34,13 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: Words in class, id or role that name something beside the article.
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
+    r"(?:^|[\s_-])(?<!\bwith[_-])(?<!\bhas[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 ARTICLE = frozenset(("article", "main"))
 #: Share of the best path's ratio that a path needs, and the weight of its neighbours in its own ratio.
 THRESHOLD, NEIGHBOURS = 0.1, 0.5
-#: What an article or main element multiplies the ratio of its paths by.
-RAISED = 3
+#: What an article or main element multiplies the ratio of its paths by, and what a word of ``BESIDE`` does.
+RAISED, LOWERED = 3, 0.01
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 
@@ -48,7 +49,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, whether it lies beside the article, number of the element
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, with "-" if its class lowers it; whether it is skipped; number of the element
         self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []  # tag path, numbers of the elements on it, text
         self.elements = 0
         self.parts: list[str] = []
@@ -56,7 +57,7 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path, numbers = zip(*((tag, number) for tag, _, number in self.open if tag not in INLINE), strict=True)
+            path, numbers = zip(*((tag, number) for tag, _, number in self.open if tag.rstrip("-") not in INLINE), strict=True)
             self.blocks.append((path, numbers, text))
         self.parts.clear()
 
@@ -73,9 +74,10 @@ class _Blocks(HTMLParser):
             elif tag in ("li", "td", "th", "tr", "dd", "dt"):
                 self._close(tag, until=("ul", "ol", "table", "dl"))
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")) if attrs else ""
-        beside = self.open[-1][1] or tag in SKIPPED or bool(marks) and tag not in ("html", "body") and bool(BESIDE.search(marks))
+        lowered = bool(marks) and tag not in ("html", "body") and bool(BESIDE.search(marks))
+        skipped = self.open[-1][1] or tag in SKIPPED or lowered and tag in INLINE
         self.elements += 1
-        self.open.append((tag, beside, self.elements))
+        self.open.append((tag + "-" * lowered, skipped, self.elements))
 
     def handle_startendtag(self, tag, attrs):
         self.parts.append(" ")
@@ -87,10 +89,10 @@ class _Blocks(HTMLParser):
 
     def _close(self, tag: str, until: tuple[str, ...] = ()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i][0].rstrip("-") == tag:
                 del self.open[i:]
                 return
-            if self.open[i][0] in until:
+            if self.open[i][0].rstrip("-") in until:
                 return
 
     def handle_data(self, data):
@@ -102,6 +104,10 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
+def _lowered(path: tuple[str, ...]) -> bool:
+    return any(tag.endswith("-") for tag in path)
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by line ends; empty if there is none."""
     if not html:
@@ -120,11 +126,19 @@ def main_text(html: str | None) -> str:
     for path in {path for path, _, _ in page.blocks}:
         own, beside = ([length / n, marks / n] for length, marks, n in (totals[path], totals[path[:-1] + ("*",)]))
         length, marks = ((1 - NEIGHBOURS) * a + NEIGHBOURS * b for a, b in zip(own, beside, strict=True))
-        ratio[path] = length * (1 + marks) * (RAISED if ARTICLE.intersection(path) else 1)
+        ratio[path] = length * (1 + marks) * (RAISED if any(tag.rstrip("-") in ARTICLE for tag in path) else 1) * (LOWERED if _lowered(path) else 1)
     least = THRESHOLD * max(ratio.values(), default=0)
     chosen = [ratio[path] >= least for path, _, _ in page.blocks]
-    articles = {number for (path, numbers, _), good in zip(page.blocks, chosen, strict=True) if good for tag, number in zip(path, numbers, strict=True) if tag in ARTICLE}
-    return "\n".join(text for (_, numbers, text), good in zip(page.blocks, chosen, strict=True) if good or articles.intersection(numbers))
+    spans = {}  # first and last block for which an element counts as chosen
+    for at, (path, numbers, _) in enumerate(page.blocks):
+        if chosen[at]:
+            for i, number in enumerate(numbers):
+                if path[i].rstrip("-") in ARTICLE:
+                    spans[number] = 0, len(page.blocks)
+                elif i >= len(numbers) - 2:
+                    spans[number] = spans.get(number, (at,))[0], at
+    return "\n".join(text for at, (path, numbers, text) in enumerate(page.blocks) if chosen[at] or any(
+        number in spans and spans[number][0] <= at <= spans[number][1] and not _lowered(path[i + 1:]) for i, number in enumerate(numbers)))
 
 
 def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -33,6 +33,19 @@ def test_short_blocks_of_an_article():
     assert main_text(page) == f"Title\n{STORY.strip()}\none"
 
 
+def test_class_words_lower_but_do_not_remove():
+    for name in ("content with-sidebar", "widget", "story social"):
+        page = f"<body><div class='{name}'><p>{STORY}</p></div></body>"
+        assert main_text(page) == STORY.strip()
+    page = f"<body><div class='content with-sidebar'><p>{STORY}</p><div class='share'>Share, like.</div><p>{STORY}</p></div><div class='sidebar'><p>{STORY}</p></div></body>"
+    assert main_text(page) == "\n".join([STORY.strip()] * 2)
+
+
+def test_short_blocks_between_those_of_a_story():
+    page = f"<body><ul><li>Home</li></ul><div><p>{STORY}</p><ul><li>one thing without any marks</li><li>two</li></ul><p>{STORY}</p></div><ol><li>Imprint</li></ol></body>"
+    assert main_text(page) == f"{STORY.strip()}\none thing without any marks\ntwo\n{STORY.strip()}"
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p>only <i>text"), (3, "u", "<p>only <i>text")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(pages).collect()) == [(1, ""), (2, ""), (3, "only text"), (3, "only text")]
