@@ -1,8 +1,9 @@
 """Find credentials in texts and tell copied examples from live ones by who holds them.
 
 Patterns find candidates. Each distinct value is then counted over the whole
-corpus: a value that several owners hold was copied from documentation, one
-that a single owner holds and that looks random is probably in use.
+corpus: a value that several owners or many repositories hold was copied from
+documentation, one that a single owner holds is probably in use. Such a value is
+masked wherever it stands, also where no pattern would find it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,8 @@ KINDS = {
 }
 _KEYWORD = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 
+_WORD = re.compile("[A-Za-z0-9]")
+
 _SPANS = "array<struct<kind:string,start:int,stop:int,value_start:int,value:string,random:boolean>>"
 
 
@@ -41,20 +45,29 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int, str]]:
     return [(kind, start, end, at, value) for start, _, kind, end, at, value in sorted(found)]
 
 
+def _core(value: str) -> str:
+    """The value without punctuation around it, such as the full stop of its sentence."""
+    return value.strip("+/_.=-") or value
+
+
+def _digest(value: str) -> str:
+    return hashlib.sha256(_core(value).encode()).hexdigest()
+
+
 def looks_random(value: str) -> bool:
     """Long, with letters and digits, and not one character over and over."""
     return len(value) >= 16 and bool(re.search("[0-9]", value)) and bool(re.search("[A-Za-z]", value)) and len(set(value)) >= 8
 
 
 def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-         repository_col: str | None = None, copied_by: int = 3) -> DataFrame:
+         repository_col: str | None = None, copied_by: int = 3, copied_into: int = 10) -> DataFrame:
     """Columns ``row_id``, ``doc_id``, ``secrets``, one row for each row of ``docs``.
 
     ``secrets`` lists ``kind``, ``start``, ``stop`` (code points, end exclusive),
     ``value_start``, ``n_owners``, ``n_repositories`` and ``verdict``:
-    ``example`` for a value that at least ``copied_by`` owners hold, ``live`` for
-    a random-looking one with fewer, else ``weak``. Values are only kept as
-    SHA-256. Without ``repository_col`` each document is a repository. Null
+    ``example`` for a value that at least ``copied_by`` owners or ``copied_into``
+    repositories hold, ``live`` for any other that follows a keyword, is an access
+    key or looks random, else ``weak``. Values are only kept as SHA-256. Without ``repository_col`` each document is a repository. Null
     texts hold nothing; null owners together count as one.
     """
     rows = docs.select(
@@ -66,7 +79,8 @@ def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", own
     each = found.select("row_id", "owner", "repository", F.posexplode("spans").alias("at", "span"))
     holders = each.select(F.col("span.value").alias("value"), "owner", "repository").groupBy("value").agg(
         F.count_distinct("owner").alias("n_owners"), F.count_distinct("repository").alias("n_repositories"))
-    verdict = F.when(F.col("n_owners") >= copied_by, "example").when(F.col("span.random"), "live").otherwise("weak")
+    verdict = F.when((F.col("n_owners") >= copied_by) | (F.col("n_repositories") >= copied_into), "example").when(
+        F.col("span.random") | F.col("span.kind").isin("assign", "access"), "live").otherwise("weak")
     judged = each.withColumn("value", F.col("span.value")).join(holders, "value").groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct(
         "at", "span.kind", "span.start", "span.stop", "span.value_start", "value", "n_owners", "n_repositories", verdict.alias("verdict")))).alias("secrets"))
     none = F.array().cast(judged.schema["secrets"].dataType)
@@ -77,7 +91,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 33
     for batch in slices(batches, "text"):
         spans = [
-            [{"kind": kind, "start": start, "stop": stop, "value_start": at, "value": hashlib.sha256(value.encode()).hexdigest(), "random": looks_random(value)}
+            [{"kind": kind, "start": start, "stop": stop, "value_start": at, "value": _digest(value), "random": looks_random(value)}
              for kind, start, stop, at, value in find_secrets(text or "")]
             for text in batch["text"].to_pylist()
         ]
@@ -97,23 +111,56 @@ def span_list(secrets: Column) -> Column:
 def mask_live(docs: DataFrame, secrets: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", mark: str = "<secret>") -> DataFrame:
     """``docs`` with every live credential of the ``scan`` result replaced by ``mark``; all else stays.
 
-    Each text is searched again for the values found live under its id, so
-    rows that repeat an id are masked by what they hold themselves.
+    A value is replaced wherever it stands, in any document. One that does not
+    look random must stand as a word of its own, and a plain word or number must
+    follow a keyword, as elsewhere it is ordinary text.
     """
     live = F.filter("secrets", lambda s: s["verdict"] == "live")
     found = secrets.where(F.size(live) > 0).select(F.col("doc_id").alias("secret_id"), F.explode(live).alias("secret"))
     found = stored(found.groupBy("secret_id").agg(F.collect_set("secret.value").alias("secret_values")), "live")
     ship_package(docs.sparkSession, lakeforge)
 
+    @F.udf("array<string>", useArrow=True)
+    def held(text, digests):
+        return [_core(value) for *_, value in find_secrets(text or "") if _digest(value) in digests]
+
+    holders = docs.join(broadcast_if_small(found, 200_000), docs[id_col].eqNullSafe(found["secret_id"]))
+    values = [r["value"] for r in holders.select(F.explode(held(docs[text_col], "secret_values")).alias("value")).distinct().collect()]
+    if not values:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(_automaton(values))
+
     @F.udf("string", useArrow=True)
-    def masked(text, values):
-        out, done = [], 0
-        for _, _, end, at, value in sorted(find_secrets(text), key=lambda s: s[3]) if text and values else ():
-            if at >= done and hashlib.sha256(value.encode()).hexdigest() in values:
-                out += [text[done:at], mark]
-                done = end
-        return "".join([*out, text[done:]]) if done else text
-
-    joined = docs.join(broadcast_if_small(found, 200_000), docs[id_col] == found["secret_id"], "left")
-    text = F.when(F.col("secret_values").isNotNull(), masked(docs[text_col], "secret_values")).otherwise(docs[text_col])
-    return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
+    def masked(text):
+        return text and _mask(text, shared.value, mark)
+
+    return docs.select(*(masked(c).alias(c) if c == text_col else docs[c] for c in docs.columns))
+
+
+def _automaton(values: list[str]) -> ahocorasick.Automaton:
+    """Finds the values; each comes with its length, whether it looks random and whether it is a plain word or number."""
+    found = ahocorasick.Automaton()
+    for value in values:
+        found.add_word(value, (len(value), looks_random(value), not (re.search("[0-9]", value) and re.search("[A-Za-z]", value))))
+    found.make_automaton()
+    return found
+
+
+def _mask(text: str, values: ahocorasick.Automaton, mark: str) -> str:
+    spans, assigned = [], None
+    for last, (length, random, plain) in values.iter(text):
+        start, end = last + 1 - length, last + 1
+        if not random and (_WORD.match(text, end) or start and _WORD.match(text, start - 1)):
+            continue
+        if plain:
+            if assigned is None:
+                assigned = {at + value.index(_core(value)) for *_, at, value in find_secrets(text)}
+            if start not in assigned:
+                continue
+        spans.append((start, end))
+    out, done = [], 0
+    for start, end in sorted(spans):
+        if start >= done:
+            out += [text[done:start], mark]
+        done = max(done, end)
+    return "".join([*out, text[done:]])

@@ -23,5 +23,17 @@ def test_owners_tell_examples_from_live_keys(spark):
     verdicts = {s.verdict for r in found.where("doc_id = 3").collect() for s in r.secrets}
     assert verdicts == {"live", "example"}
     masked = {(r.doc_id, r.text) for r in mask_live(docs, found).collect()}
-    assert (3, f"say token = <secret>, twice {LIVE}; secret={COPIED}") in masked and (4, None) in masked and (0, f"secret={COPIED}") in masked
+    assert (3, f"say token = <secret>, twice <secret>; secret={COPIED}") in masked and (4, None) in masked and (0, f"secret={COPIED}") in masked
     assert scan(docs.limit(0)).count() == 0
+
+
+def test_live_values_are_masked_wherever_they_stand(spark):
+    rows = [(1, f"token={LIVE}. password=hunter2, secret: sunshine", "a"), (2, f"x{LIVE}y and hunter2, not hunter22; sunshine", "b"), (None, "api_key=tiger77", "c")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    assert {r.text for r in mask_live(docs, scan(docs)).collect()} == {
+        "token=<secret>. password=<secret>, secret: <secret>", "x<secret>y and <secret>, not hunter22; sunshine", "api_key=<secret>"}
+
+
+def test_value_in_many_repositories_of_one_owner_is_an_example(spark):
+    docs = spark.createDataFrame([(i, f"secret={COPIED}", "s") for i in range(12)], "doc_id int, text string, source string")
+    assert {s.verdict for r in scan(docs).collect() for s in r.secrets} == {"example"}
