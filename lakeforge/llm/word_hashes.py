@@ -3,7 +3,7 @@
 A word is a longest run of bytes that are not separators. Separators are
 ASCII, so words never end inside a character. Every word becomes a 64-bit hash
 of its bytes with A-Z folded to a-z; equal words have equal hashes in every
-task and session.
+task and session. A hasher can also tell letter cases apart.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 class WordHasher:
     """Splits texts at the given separator bytes and hashes the words."""
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, fold_case: bool = True):
         self.is_word = np.ones(256, bool)
         self.is_word[list(separators)] = False
         codes = np.arange(256, dtype=np.uint64)
-        codes[65:91] += np.uint64(32)
+        if fold_case:
+            codes[65:91] += np.uint64(32)
         self.codes = np.where(self.is_word, mix(codes + np.uint64(1)), np.uint64(0))
         self._grow(BLOCK)
 
@@ -108,9 +109,9 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def white_space_words() -> WordHasher:
+def white_space_words(fold_case: bool = True) -> WordHasher:
     """Words are runs of anything but ASCII white space."""
-    return WordHasher(_WHITE_SPACE)
+    return WordHasher(_WHITE_SPACE, fold_case)
 
 
 def letter_and_digit_words() -> WordHasher:
