@@ -17,13 +17,17 @@ from lakeforge.llm.language_mix import identify_languages, learn_languages
 from lakeforge.llm.near_duplicates import near_duplicate_groups
 from lakeforge.llm.phrase_index import contamination
 from lakeforge.llm.piece_codec import encode_pieces
+from lakeforge.llm.quality import document_statistics, learn_quality, score_quality
 from lakeforge.llm.secret_scan import scan, span_list
+from lakeforge.llm.tasks import stored
 from lakeforge.llm.toxicity import learn_lexicon, score_toxicity
 from lakeforge.llm.vector_search import nearest_vectors
 from lakeforge.sources.tables import load_table
 
 #: A fifth of all documents, by checksum of the id, is held out: models never learn from it.
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
+#: The quality model has a third of its own.
+QUALITY_HELD_OUT = "crc32(CAST(doc_id AS string)) % 3 = 1"
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,3 +89,11 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated", F.size("near_item_ids").cast("long").alias("n_near_items"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, by a model that learns from labelled documents not held out."""
+    statistics = stored(document_statistics(load_table(spark, tables, "documents")), "statistics")
+    labels = load_table(spark, tables, "labels").select("doc_id", "quality").where(f"NOT {QUALITY_HELD_OUT}")
+    model = learn_quality(statistics.join(labels, "doc_id"))
+    return score_quality(statistics, model).select("doc_id", F.expr(QUALITY_HELD_OUT).alias("held_out"), "score", "predicted")
