@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,11 +24,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.tasks import map_batches, slices
+from lakeforge.llm.tasks import kept_in_worker, map_batches, slices
 
 MARK = "▁"
-#: Words and pairs of pieces that a task remembers from one slice of texts to the next.
-REMEMBERED = 1_000_000
+#: Words and pairs of pieces that a task remembers from one slice of texts to the next, and bytes of text in a slice.
+REMEMBERED, SLICE = 1_000_000, 1 << 20
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -120,12 +119,6 @@ class PieceCodec:
         return text[1:] if text.startswith(" ") else text
 
 
-@lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
-    """The codec of a worker process, which goes on from task to task with the words it knows."""
-    return PieceCodec(model)
-
-
 def encode_pieces(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns ``doc_id``, ``piece_ids``, ``n_pieces``, ``round_trip``, one row for each row of ``docs``.
 
@@ -138,8 +131,8 @@ def encode_pieces(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
-        for batch in slices(batches, "text"):
+        codec = kept_in_worker(("pieces", hash(model.value)), lambda: PieceCodec(model.value))
+        for batch in slices(batches, "text", SLICE):
             texts = batch["text"].to_pylist()
             pieces = codec.encode(texts)
             same = [codec.decode(p.tolist()) == (t or "") for p, t in zip(pieces, texts, strict=True)]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,9 +20,35 @@ BROADCAST_ROWS = 2_000_000
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable on the executors."""
+    """``mapInArrow`` with this package importable on the executors.
+
+    Workers live on from stage to stage, so each task ends by giving memory
+    back, and drops what earlier tasks kept for another operator.
+    """
     ship_package(df.sparkSession, lakeforge)
-    return df.mapInArrow(fn, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _used.clear()
+        try:
+            yield from fn(batches)
+        finally:
+            for key in _kept.keys() - _used:
+                del _kept[key]
+            pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
+_kept: dict[Hashable, Any] = {}
+_used: set[Hashable] = set()
+
+
+def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """An object that a worker process keeps from task to task, until a task runs that does not ask for it."""
+    _used.add(key)
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
