@@ -5,8 +5,9 @@ size. A vector near a border is written to several lists. The centroids stand
 in a neighbour graph in memory; a query walks it to the nearest centroids and
 reads only their lists. How many lists that takes grows with the table, so it
 is measured: some of the queries are compared with every vector, and all
-queries read as many lists as these needed to find their neighbours. Scores
-are exact inner products in double precision.
+queries read as many lists as these needed to find their neighbours. The
+nearest few lists are read first; the others then return only vectors that beat
+what was found there. Scores are exact inner products in double precision.
 
 Inner products become distances by one more dimension that brings all vectors
 to the same length. Of vectors that are equal in every component only as many
@@ -36,6 +37,8 @@ SAMPLE_ROWS, MAX_LISTS = 20_000, 2_048
 LIST_ROWS, PART_ROWS = 500, 20_000
 #: A vector goes to all lists up to this ratio of its least squared distance, and to so many at most.
 BORDER_RATIO, COPIES = 1.15, 4
+#: Lists that a query reads first, to learn which scores can still count in the others.
+FIRST_LISTS = 8
 #: A query reads the lists up to this ratio, so many at most, but never fewer than the measured number.
 SEARCH_RATIO, RATIO_LISTS = 1.6, 48
 #: Share of the true neighbours that the measured number of lists must hold, the queries it is measured on, and its least value.
@@ -149,10 +152,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_c
 
     posted = stored(map_batches(indexed, _listed(graph), f"list int, id long, vector {kind}"), "lists")
     read = _lists_to_read(posted, distinct, graph, k)
-    probes = map_batches(distinct.select(F.col("query").alias("id"), "vector"), _listed(graph, read), f"list int, id long, vector {kind}")
-    found = _compare(posted, stored(probes, "probes"), k)
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    top = found.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    probes = stored(map_batches(distinct.select(F.col("query").alias("id"), "vector"), _listed(graph, read), f"list int, place int, id long, vector {kind}"), "probes")
+    near = stored(_best(_compare(posted, probes.where(F.col("place") < FIRST_LISTS).withColumn("least", F.lit(None).cast("double")), k), k), "near")
+    least = near.where(F.col("place") == k + 1).select(F.col("query").alias("id"), F.col("score").alias("least"))
+    further = _compare(posted, probes.where(F.col("place") >= FIRST_LISTS).join(least, "id", "left"), k)
+    top = _best(near.select("query", "id", "score").unionByName(further), k)
     own = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         asked.groupBy("id", "vector").count().join(distinct, "vector").select(F.col("id").alias("query_id"), "query")
@@ -161,6 +165,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_c
     )
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` + 1 vectors of each query with their ``place``; a vector found in several lists counts once."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    return found.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+
+
 def _listed(graph, read: int | None = None):
     """Each vector once for every list that it is written to or, as a query, for every list that it reads: ``read`` at least."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +185,10 @@ def _listed(graph, read: int | None = None):
             near[:, RATIO_LISTS:] = False
             near[:, :read or 1] = True
             row, place = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([pa.array(found[row, place], pa.int32()), batch["id"].take(pa.array(row)), batch["vector"].take(pa.array(row))], ["list", "id", "vector"])
+            columns = {"list": pa.array(found[row, place], pa.int32()), "place": pa.array(place, pa.int32()), "id": batch["id"].take(pa.array(row)), "vector": batch["vector"].take(pa.array(row))}
+            if read is None:
+                del columns["place"]
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
@@ -216,7 +229,10 @@ def _lists_to_read(posted: DataFrame, queries: DataFrame, graph, k: int) -> int:
 
 
 def _compare(posted: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` + 1 of each list for each query that reads it; long lists and many queries are cut into parts."""
+    """The best ``k`` + 1 of each list for each query that reads it, but nothing below the query's ``least`` score.
+
+    Long lists and many queries are cut into parts.
+    """
     def parts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.expr(f"CAST(ceil(count(*) / {PART_ROWS}) AS int)").alias(name))
 
@@ -224,7 +240,7 @@ def _compare(posted: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = posted.join(grid, "list").withColumn("r", place("rows")).withColumn("c", every("columns")).select("list", "r", "c", "id", "vector")
-    right = probes.join(grid, "list").withColumn("c", place("columns")).withColumn("r", every("rows")).select("list", "r", "c", "id", "vector")
+    right = probes.join(grid, "list").withColumn("c", place("columns")).withColumn("r", every("rows")).select("list", "r", "c", "id", "vector", "least")
 
     def best(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -233,12 +249,13 @@ def _compare(posted: DataFrame, probes: DataFrame, k: int) -> DataFrame:
             for at in range(0, len(asked), 500):
                 some = np.stack(asked["vector"].iloc[at:at + 500]).astype(np.float64)
                 rough = some @ vectors.T
-                least = np.partition(rough, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))]
+                least = np.fmax(np.partition(rough, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))], asked["least"].iloc[at:at + 500].to_numpy(float))
                 for query, vector, scores, low in zip(asked["id"].iloc[at:at + 500], some, rough, least, strict=True):
                     close = np.flatnonzero(scores >= low - 1e-9 * max(1, abs(low)))
                     exact = (vectors[close] * vector).sum(axis=1)  # equal vectors get equal sums, whatever their place
                     order = np.lexsort((ids[close], -exact))[:k + 1]
-                    out.append(pd.DataFrame({"query": query, "id": ids[close][order], "score": exact[order]}))
+                    if len(order):
+                        out.append(pd.DataFrame({"query": query, "id": ids[close][order], "score": exact[order]}))
         return pd.concat(out) if out else pd.DataFrame({"query": [], "id": [], "score": []})
 
     ship_package(posted.sparkSession, lakeforge)
