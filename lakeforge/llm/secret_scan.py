@@ -1,8 +1,8 @@
 """Find credentials in texts and tell copied examples from live ones by who holds them.
 
 Patterns find candidates. Each distinct value is then counted over the whole
-corpus: a value that several owners or many repositories hold was copied from
-documentation, one that a single owner holds is probably in use. Such a value is
+corpus: a value that several owners hold was copied from documentation, one that
+a single owner holds is probably in use, in however many places. Such a value is
 masked wherever it stands, also where no pattern would find it.
 """
 
@@ -65,10 +65,11 @@ def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", own
 
     ``secrets`` lists ``kind``, ``start``, ``stop`` (code points, end exclusive),
     ``value_start``, ``n_owners``, ``n_repositories`` and ``verdict``:
-    ``example`` for a value that at least ``copied_by`` owners or ``copied_into``
-    repositories hold, ``live`` for any other that follows a keyword, is an access
-    key or looks random, else ``weak``. Values are only kept as SHA-256. Without ``repository_col`` each document is a repository. Null
-    texts hold nothing; null owners together count as one.
+    ``example`` for a value that at least ``copied_by`` owners hold, or two owners
+    in ``copied_into`` repositories; ``live`` for any other that follows a keyword,
+    is an access key or looks random, else ``weak``. Values are only kept as
+    SHA-256. Without ``repository_col`` each document is a repository. Null texts
+    hold nothing; null owners together count as one.
     """
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
@@ -79,7 +80,7 @@ def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", own
     each = found.select("row_id", "owner", "repository", F.posexplode("spans").alias("at", "span"))
     holders = each.select(F.col("span.value").alias("value"), "owner", "repository").groupBy("value").agg(
         F.count_distinct("owner").alias("n_owners"), F.count_distinct("repository").alias("n_repositories"))
-    verdict = F.when((F.col("n_owners") >= copied_by) | (F.col("n_repositories") >= copied_into), "example").when(
+    verdict = F.when((F.col("n_owners") >= copied_by) | ((F.col("n_owners") > 1) & (F.col("n_repositories") >= copied_into)), "example").when(
         F.col("span.random") | F.col("span.kind").isin("assign", "access"), "live").otherwise("weak")
     judged = each.withColumn("value", F.col("span.value")).join(holders, "value").groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct(
         "at", "span.kind", "span.start", "span.stop", "span.value_start", "value", "n_owners", "n_repositories", verdict.alias("verdict")))).alias("secrets"))

@@ -34,6 +34,10 @@ def test_live_values_are_masked_wherever_they_stand(spark):
         "token=<secret>. password=<secret>, secret: <secret>", "x<secret>y and <secret>, not hunter22; sunshine", "api_key=<secret>"}
 
 
-def test_value_in_many_repositories_of_one_owner_is_an_example(spark):
-    docs = spark.createDataFrame([(i, f"secret={COPIED}", "s") for i in range(12)], "doc_id int, text string, source string")
-    assert {s.verdict for r in scan(docs).collect() for s in r.secrets} == {"example"}
+def test_value_of_a_single_owner_is_live_in_however_many_documents(spark):
+    rows = [(i, f"secret={COPIED}", "s") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    assert {s.verdict for r in scan(docs).collect() for s in r.secrets} == {"live"}
+    assert {r.text for r in mask_live(docs, scan(docs)).collect()} == {"secret=<secret>"}
+    shared = spark.createDataFrame([*rows, (99, f"secret={COPIED}", "t")], docs.schema)
+    assert {s.verdict for r in scan(shared).collect() for s in r.secrets} == {"example"}
