@@ -28,7 +28,9 @@ from lakeforge.llm.tasks import kept_in_worker, map_batches, slices
 
 MARK = "▁"
 #: Words and pairs of pieces that a task remembers from one slice of texts to the next, and bytes of text in a slice.
-REMEMBERED, SLICE = 1_000_000, 1 << 20
+REMEMBERED, SLICE = 600_000, 1 << 20
+#: Flags for the hashes of words that one slice held; a word is remembered from its second slice on, as most never return.
+_FLAGS = 1 << 23
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -56,6 +58,7 @@ class PieceCodec:
         self.lengths = {tail: sorted(n - {1}, reverse=True) for tail, n in lengths.items()}
         self._apart: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._met = bytearray(_FLAGS)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the model's rule: join the neighbours with the best rank, leftmost first, until none can."""
@@ -111,7 +114,14 @@ class PieceCodec:
             known.clear()
             new = set(chain.from_iterable(split))
         known.update(self.encode_words(new))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+        pieces = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+        met = self._met
+        for word in new:
+            flag = hash(word) % _FLAGS
+            if not met[flag]:
+                met[flag] = 1
+                del known[word]
+        return pieces
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids, without the space that the first mark stands for; broken characters become U+FFFD."""

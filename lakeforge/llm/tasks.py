@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
@@ -15,6 +16,9 @@ from lakeforge.plans.workspace import fresh_dir, ship_package
 
 #: Bytes of text that a task works on at a time.
 SLICE_BYTES = 4 << 20
+#: Bytes that Spark passes to a Python worker at a time while tables are stored.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Rows of narrow columns (keys and numbers) that may be broadcast after counting them.
 BROADCAST_ROWS = 2_000_000
 
@@ -28,17 +32,25 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     ship_package(df.sparkSession, lakeforge)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _used.clear()
-        try:
-            yield from fn(batches)
-        finally:
-            for key in _kept.keys() - _used:
-                del _kept[key]
-            pa.default_memory_pool().release_unused()
+        return _returning_memory(fn, batches)
 
     return df.mapInArrow(run, schema)
 
 
+def _returning_memory(fn: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _used.clear()
+    try:
+        yield from fn(batches)
+    finally:
+        for key in _kept.keys() - _used:
+            del _kept[key]
+        pa.default_memory_pool().release_unused()
+        if _trim:
+            _trim(0)
+
+
+#: Where the C library has it, a call that returns freed memory to the system.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _kept: dict[Hashable, Any] = {}
 _used: set[Hashable] = set()
 
@@ -55,10 +67,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and nothing
-    above is computed twice.
+    above is computed twice. Python tasks get rows in batches of ``BATCH_BYTES``.
     """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = fresh_dir(df.sparkSession, label), df.sparkSession.conf
+    usual = conf.get(_BATCH_SETTING)
+    conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_BATCH_SETTING, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
