@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +78,10 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(hpath)]
 
 
+#: Files that are moved at a time. A move is a short call to the file system, so threads of the driver suffice.
+MOVES_AT_A_TIME = 32
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files below ``source`` to the same folders below ``target``; names that begin with ``_`` or ``.`` stay."""
     jvm = spark.sparkContext._jvm
@@ -86,12 +92,39 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     while files.hasNext():
         file = files.next().getPath()
         if file.getName()[0] not in "_.":
-            found.append(file)
-    for file in found:
-        place = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{file.toString()[prefix:]}")
-        fs.mkdirs(place.getParent())
-        if not fs.rename(file, place):
-            raise OSError(f"could not move {file.toString()} to {place.toString()}")
+            found.append(file.toString())
+    with ThreadPoolExecutor(MOVES_AT_A_TIME) as pool:
+        for _ in pool.map(lambda file: move_file(spark, file, f"{target.rstrip('/')}/{file[prefix:]}"), found):
+            pass
+
+
+def move_file(spark: SparkSession, file: str, place: str) -> None:
+    """Move one file, making the folder it goes to."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(file), jvm.org.apache.hadoop.fs.Path(place)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {file} to {place}")
+
+
+def make_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name says that a step is done."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(path)
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
+def written_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The path of a finished write below ``folder``. ``write`` makes one in a new place if there is none.
+
+    A write that was cut short has no ``_SUCCESS`` file and is passed over.
+    """
+    done = [f"{folder}/{name}" for name in list_dir(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+    if not done:
+        done = [f"{folder}/{uuid.uuid4().hex}"]
+        write(done[0])
+    return min(done)
 
 
 _SHIPPED: set[tuple[int, str]] = set()

@@ -7,7 +7,6 @@ whole-dataset replace into a partial one (or the reverse).
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -49,20 +48,18 @@ def parquet_append_partitioned(df: DataFrame, path: str, by: str | Sequence[str]
     by_partition(df, by).write.partitionBy(*by).mode("append").parquet(path, compression=codec)
 
 
-def parquet_append_batch(df: DataFrame, path: str, by: str | Sequence[str], batch_id: str) -> None:
+def parquet_append_batch(df: DataFrame, path: str, by: str | Sequence[str], batch_id: str, one_file: bool = False) -> None:
     """Add rows to the partitions of ``path`` once, however often the call is repeated for ``batch_id``.
 
     The rows are first written to a folder beside the partitions that readers
     skip. Its files then move into place one by one; a repeated call finds the
-    finished folder and moves only what is left in it.
+    finished folder and moves only what is left in it. With ``one_file`` every
+    partition gains exactly one file; otherwise a huge one is split over tasks.
     """
     spark, by = df.sparkSession, _as_list(by)
-    batch = f"{path.rstrip('/')}/_batches/{batch_id}"
-    written = [f"{batch}/{name}" for name in workspace.list_dir(spark, batch) if workspace.path_exists(spark, f"{batch}/{name}/_SUCCESS")]
-    if not written:
-        written = [f"{batch}/{uuid.uuid4().hex}"]
-        by_partition(df, by).write.partitionBy(*by).parquet(written[0])
-    workspace.move_files(spark, min(written), path)
+    rows = df.repartition(*by) if one_file else by_partition(df, by)
+    written = workspace.written_once(spark, f"{path.rstrip('/')}/_batches/{batch_id}", lambda place: rows.write.partitionBy(*by).parquet(place))
+    workspace.move_files(spark, written, path)
 
 
 def parquet_overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str], codec: str = "snappy") -> None:
