@@ -118,7 +118,7 @@ def strict_value(field: str, dtype: str, signed_plus: bool = False) -> str:
 def whole_number_text(field: str, target: str = "BIGINT") -> str:
     """A count written as digits, optionally followed by '.0' (``123.0``), else NULL."""
     return (
-        f"CASE WHEN {field} RLIKE '^-?[0-9]+(\\\\.0)?$' "
+        f"CASE WHEN {field} RLIKE '^-?[0-9]+(\\\\.0)?\\\\z' "
         f"THEN try_cast(regexp_extract({field}, '^(-?[0-9]+)', 1) AS {target}) END"
     )
 

@@ -90,7 +90,8 @@ def csv_report_write(df: DataFrame, path: str) -> None:
     Only for reports whose size is bounded by their definition (one row per
     listed partition, say): ``coalesce(1)`` puts every row in one task.
     """
-    df.coalesce(1).write.mode("overwrite").csv(path, header=True, escape='"', quoteAll=False)
+    df.coalesce(1).write.mode("overwrite").csv(
+        path, header=True, escape='"', quoteAll=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def repartition_write(df: DataFrame, path: str, n: int, codec: str = "snappy") -> None:
