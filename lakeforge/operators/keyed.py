@@ -21,36 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LAST = "_last"
-ROWS = "_rows"
 
 
 def cell_versions(rows: DataFrame, key: str, version: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Collapse rows to one row per key of per-column (version, value) cells, with the key's row count.
-
-    Rows whose key is NULL form one group too: it only carries the count of
-    rows that could not be keyed, and every keyed view leaves it out.
-    """
+    """Collapse rows to one row per key of per-column (version, value) cells."""
     ver = [F.col(v) for v in version]
-    aggs = [
-        F.max(F.when(F.col(c).isNotNull(), F.struct(*ver, F.col(c).alias("x")))).alias(c) for c in columns
-    ]
-    aggs.append(F.max(F.struct(*ver)).alias(LAST))
-    aggs.append(F.count(F.lit(1)).alias(ROWS))
-    return rows.groupBy(key).agg(*aggs)
+    cells = [F.max(F.when(F.col(c).isNotNull(), F.struct(*ver, F.col(c).alias("x")))).alias(c) for c in columns]
+    return rows.groupBy(key).agg(*cells, F.max(F.struct(*ver)).alias(LAST))
 
 
-def merge_cells(
-    current: DataFrame | None, batch: DataFrame, key: str, columns: Sequence[str], regroup: bool = False
-) -> DataFrame:
-    """Merge cell-version tables; cells with a later version win, NULL cells never do.
-
-    ``batch`` may itself hold several rows per key (a union of deltas) when
-    ``regroup`` is set.
-    """
-    if current is None and not regroup:
-        return batch
-    both = batch if current is None else current.unionByName(batch)
-    return both.groupBy(key).agg(*[F.max(c).alias(c) for c in list(columns) + [LAST]], F.sum(ROWS).alias(ROWS))
+def merge_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key from several rows of cells: later versions win, NULL cells never do."""
+    return cells.groupBy(*keys).agg(*[F.max(c).alias(c) for c in [*columns, LAST]])
 
 
 def keyed_view(cells: DataFrame, key: str, columns: Sequence[str], version: Sequence[str], last_prefix: str = "last_") -> DataFrame:

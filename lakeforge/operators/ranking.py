@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeforge.plans import workspace
+
 
 def _order(col: str, ascending: bool, nulls_first: bool) -> Column:
     c = F.col(col)
@@ -54,7 +56,9 @@ def rank_by_counts(
     keys = by + [order]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     ordered = [F.col(b).asc_nulls_first() for b in by] + [_order(order, ascending, nulls_first)]
-    sliced = counts.repartitionByRange(slices, *ordered).withColumn("_slice", F.spark_partition_id())
+    # The slices are read twice below and must be cut alike, so they are stored once.
+    workspace.shared_root(spark)
+    sliced = counts.repartitionByRange(slices, *ordered).withColumn("_slice", F.spark_partition_id()).checkpoint()
 
     within = Window.partitionBy(*by, "_slice").orderBy(_order(order, ascending, nulls_first)).rowsBetween(
         Window.unboundedPreceding, -1

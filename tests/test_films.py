@@ -1,5 +1,6 @@
 import pytest
 from oracle import assert_same_rows, duck, rows_of_spark
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeforge.jobs import films as J
@@ -68,7 +69,6 @@ def test_rank_matches_window_on_skewed_ties(spark):
     # made-up rows: one hot value holding a third of the rows, NULLs and ties
     rows = [(i, 5 if i % 3 == 0 else (None if i % 17 == 0 else i % 11), i % 4) for i in range(600)]
     df = spark.createDataFrame(rows, "id long, v long, g long")
-    from pyspark.sql import Window
 
     from lakeforge.operators import ranking
 
@@ -83,3 +83,16 @@ def test_rank_matches_window_on_skewed_ties(spark):
 def test_bucketed_table_writes_one_file_per_bucket(spark, tables):
     saved = J.films_bucketed_table(spark, tables)
     assert 0 < len(saved.inputFiles()) <= 10
+
+
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    from lakeforge.operators import ranking
+
+    df = spark.range(40_000).select("id", (F.xxhash64("id") % 15_000).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ranking.rank_by_counts(df, "v", rank_name="r", slices=9).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").asc_nulls_first()))).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from lake_fixture import write_text_files
 from oracle import assert_same_rows, duck, rows_of_spark
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from lakeforge.jobs import cars, crime, crops, vaccination
 from lakeforge.plans import workspace
@@ -112,10 +114,15 @@ def test_keyed_upsert_equals_brute_force_in_any_split(spark, request, which):
     got_split = {r[0]: tuple(r[1:]) for r in store.table().collect()}
     assert got_split == want
 
-    store.compact()
     store.apply(crime.staged_rows(lines.where(lines.source_file == files[-1])))
-    got_compacted = {r[0]: tuple(r[1:]) for r in store.table().collect()}
-    assert got_compacted == want
+    assert {r[0]: tuple(r[1:]) for r in store.table().collect()} == want
+    assert spark.read.parquet(store.keyed.path).count() == len(want)  # one stored row per key
+
+
+def test_keyed_types_refuse_a_number_with_a_line_end(spark, tables):
+    staged = crime.staged_rows(crime.crime_lines(spark, tables)).limit(4)
+    areas = staged.withColumn("reporting_area", F.element_at(F.array(*map(F.lit, ["-12", "7\r", "7\n", "7.0"])), F.row_number().over(Window.orderBy("source_file", "line_no"))))
+    assert sorted(str(r.reporting_area) for r in crime.keyed_types(areas).collect()) == ["-12", "None", "None", "None"]
 
 
 def test_keyed_cells_one_row_per_non_null_column(spark, tables):
