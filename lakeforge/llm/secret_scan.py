@@ -121,12 +121,14 @@ def mask_live(docs: DataFrame, secrets: DataFrame, *, id_col: str = "doc_id", te
     found = stored(found.groupBy("secret_id").agg(F.collect_set("secret.value").alias("secret_values")), "live")
     ship_package(docs.sparkSession, lakeforge)
 
-    @F.udf("array<string>", useArrow=True)
-    def held(text, digests):
-        return [_core(value) for *_, value in find_secrets(text or "") if _digest(value) in digests]
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = zip(batch["text"].to_pylist(), batch["digests"].to_pylist(), strict=True)
+            yield pa.RecordBatch.from_pydict({"value": pa.array([_core(v) for t, digests in found for *_, v in find_secrets(t or "") if _digest(v) in digests], pa.string())})
 
     holders = docs.join(broadcast_if_small(found, 200_000), docs[id_col].eqNullSafe(found["secret_id"]))
-    values = [r["value"] for r in holders.select(F.explode(held(docs[text_col], "secret_values")).alias("value")).distinct().collect()]
+    values = [r["value"] for r in map_batches(holders.select(docs[text_col].alias("text"), F.col("secret_values").alias("digests")), held, "value string").distinct().collect()]
     if not values:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(_automaton(values))
