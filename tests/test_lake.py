@@ -208,3 +208,28 @@ def test_a_partition_with_only_an_empty_file_counts_zero_files(spark, tables, tm
     pq.write_table(pa.table({"row_id": pa.array([], pa.int64())}), os.path.join(folder, "empty.parquet"))
     report = dict(rows_of_spark(L.partition_file_counts(spark, root, str(tmp_path / "report"))))
     assert report["dt=2023-04-30"] == 0
+
+
+def test_one_damaged_backup_fails_only_its_run(spark, tables):
+    lake_base, backup_base = build_lake(tables)
+    runs = S.read_runs(load_table(spark, tables, "scramble_runs"))
+    want = {r.run_id: r for r in S.validation_run(spark, runs, *build_lake(tables)).collect()}
+    assert any(r.n_restored for r in want.values()) and {r.rerun_scrambler for r in want.values()} >= {True, None}
+    broken = next(r for r in runs if want[r.run_id].status == "done" and r.backup_enabled)
+    for folder, _, files in os.walk(broken.backup_root(backup_base)):
+        for name in files:
+            with open(os.path.join(folder, name), "wb") as f:  # a deliberately corrupted backup file
+                f.write(b"not a parquet file")
+    got = {r.run_id: r for r in S.validation_run(spark, runs, lake_base, backup_base).collect()}
+    assert got[broken.run_id].status == "failed" and got[broken.run_id].n_restored == 0
+    assert {i: r.status for i, r in got.items() if i != broken.run_id} == {i: r.status for i, r in want.items() if i != broken.run_id}
+
+
+def test_backup_expiry(spark, tables, odd_tables):
+    for root in (tables, odd_tables):
+        assert_same_rows(S.scramble_backup_expiry(spark, root), duck(root), S.BACKUP_EXPIRY_SQL)
+    runs = spark.createDataFrame([("a", "2023-01-01 10:00:00", 2), ("b", "2023-01-01 10:00:00", None), ("c", "2023-01-01 10:00:00", 1)],
+                                 "run_id string, requested_at string, expiry_days int")
+    backup = spark.createDataFrame([("a", "v1", "d"), ("b", "v1", "d"), ("a", "v1", "d"), ("x", "v1", "d")], "run_id string, partition_version string, dt string")
+    assert S.expired_backups(runs, backup, "2023-01-03 10:00:00").count() == 0
+    assert [tuple(r)[3:] for r in S.expired_backups(runs, backup, "2023-01-03 10:00:01").collect()] == [(1, 2)]
