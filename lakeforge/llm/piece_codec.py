@@ -28,7 +28,7 @@ from lakeforge.llm.tasks import kept_in_worker, map_batches, slices
 
 MARK = "▁"
 #: Words and pairs of pieces that a task remembers from one slice of texts to the next, and bytes of text in a slice.
-REMEMBERED, SLICE = 600_000, 1 << 20
+REMEMBERED, SLICE = 300_000, 1 << 19
 #: Flags for the hashes of words that one slice held; a word is remembered from its second slice on, as most never return.
 _FLAGS = 1 << 23
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -56,7 +56,7 @@ class PieceCodec:
             lengths[piece[-2:]].add(len(piece))
         #: Lengths of the pieces that end in two given characters, longest first.
         self.lengths = {tail: sorted(n - {1}, reverse=True) for tail, n in lengths.items()}
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._apart: dict[str, bool] = {}  # by both pieces with a zero character between them, which takes less memory than a pair
         self._words: dict[str, bytes] = {}
         self._met = bytearray(_FLAGS)
 
@@ -74,7 +74,7 @@ class PieceCodec:
         """Whether the two stay apart when merged; remembered for the next words."""
         if len(self._apart) >= REMEMBERED:
             self._apart.clear()
-        apart = self._apart[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        apart = self._apart[f"{before}\0{piece}"] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return apart
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
@@ -90,7 +90,7 @@ class PieceCodec:
                 for length in lengths.get(word[max(0, end - 2):end], ()):
                     if length <= end and (piece := word[end - length:end]) in ids:
                         before = states[end - length]
-                        fits = apart.get((before, piece))
+                        fits = apart.get(f"{before}\0{piece}")
                         if fits or fits is None and self._fits(before, piece):
                             states.append(piece)
                             break
