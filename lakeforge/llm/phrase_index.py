@@ -30,6 +30,9 @@ GAP = 64
 #: Benchmark words that are sent to the tasks at a time; a larger benchmark takes more passes over the index.
 BLOCK_WORDS = 2_000_000
 
+#: Bytes of text in a segment: its arrays then stay a few MB long, which a JVM heap holds without large holes.
+SEGMENT_BYTES = 1 << 20
+
 _SEGMENT = "segment long, doc_ids array<long>, n_words array<long>, bases array<int>, terms array<long>, ends array<int>, places array<int>"
 _MATCH = "segment long, slot int, item int, exact boolean, start int, stop int"
 
@@ -46,7 +49,7 @@ def build_index(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     split, first = letter_and_digit_words(), TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(slices(batches, "text")):
+    for number, batch in enumerate(slices(batches, "text", SEGMENT_BYTES)):
         words, starts = split(batch["text"])
         counts = np.diff(starts)
         bases = starts[:-1] + GAP * np.arange(1, len(batch) + 1)
