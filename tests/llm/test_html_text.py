@@ -46,6 +46,35 @@ def test_short_blocks_between_those_of_a_story():
     assert main_text(page) == f"{STORY.strip()}\none thing without any marks\ntwo\n{STORY.strip()}"
 
 
+COMMENT = "I read this twice, and I must say, it is great! " * 20
+
+
+def test_long_comments_beside_or_inside_a_short_story():
+    for name in ("comments", "commentList", "reader-comments"):
+        comments = f"<section class='{name}'><article><p>{COMMENT}</p></article><p>{COMMENT}</p></section>"
+        for page in (f"<article><h1>Fire</h1><p>It is out.</p></article>{comments}", f"<article><h1>Fire</h1><p>It is out.</p>{comments}</article>",
+                     f"<div><h1>Fire</h1><p>It is out.</p></div>{comments}"):
+            assert main_text(f"<body>{page}</body>") == "Fire\nIt is out."
+
+
+def test_notices_and_adverts_by_class():
+    for name in ("adBox", "cookieNotice", "ad-slot", "site-notice", "adbox"):
+        assert main_text(f"<body><div class='{name}'><p>{COMMENT}</p></div><article><p>It is out.</p></article></body>") == "It is out."
+    assert main_text(f"<body><div class='shadow-box adapted'><p>{STORY}</p></div></body>") == STORY.strip()
+
+
+def test_headline_in_the_header_of_an_article():
+    page = f"<body><header><h2>Site name</h2></header><article><header><h1>Fire</h1></header><p>{STORY}</p></article></body>"
+    assert main_text(page) == f"Fire\n{STORY.strip()}"
+    page = f"<body><article><div class='entry-header'><h1>Fire</h1></div><p>{STORY}</p></article></body>"
+    assert main_text(page) == f"Fire\n{STORY.strip()}"
+
+
+def test_teasers_in_further_articles():
+    teaser = "<article><h3>Flood</h3><p>Read on, it is wet.</p></article>"
+    assert main_text(f"<body><main>{teaser}<article><h1>Fire</h1><p>{STORY}</p></article>{teaser}</main></body>") == f"Fire\n{STORY.strip()}"
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p>only <i>text"), (3, "u", "<p>only <i>text")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(pages).collect()) == [(1, ""), (2, ""), (3, "only text"), (3, "only text")]
