@@ -115,6 +115,12 @@ def make_mark(spark: SparkSession, path: str) -> None:
     mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
 
 
+def remove_new_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself under a new name."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def written_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """The path of a finished write below ``folder``. ``write`` makes one in a new place if there is none.
 

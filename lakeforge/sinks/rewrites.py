@@ -5,6 +5,8 @@ beside the partitions (``_rewrites``, which readers skip). Only then are the liv
 partitions overwritten, from that copy. If the job stops in between, the copy
 still holds every row: ``finish_rewrites`` repeats the overwrite, which gives
 the same files again. Partitions that are not part of the rewrite keep theirs.
+A rewrite that ends removes its copy, so rows that it took out are gone for good;
+the copy of one that stopped stays, marked as applied once it has been.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ def rewrite_partitions(df: DataFrame, root: str, keys: Sequence[str], files: Map
     staged = f"{root.rstrip('/')}/_rewrites/{uuid.uuid4().hex}"
     rows.repartitionById(first, _FILE).write.partitionBy(*keys).parquet(staged)
     _overwrite(spark, staged, root, keys)
+    workspace.remove_new_dir(spark, staged)
 
 
 def finish_rewrites(spark: SparkSession, root: str, keys: Sequence[str]) -> None:
