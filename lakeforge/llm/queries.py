@@ -18,7 +18,7 @@ from lakeforge.llm.near_duplicates import near_duplicate_groups
 from lakeforge.llm.phrase_index import contamination
 from lakeforge.llm.piece_codec import encode_pieces
 from lakeforge.llm.quality import document_statistics, learn_quality, score_quality
-from lakeforge.llm.secret_scan import scan, span_list
+from lakeforge.llm.secret_scan import COPY, scan, span_list
 from lakeforge.llm.tasks import stored
 from lakeforge.llm.toxicity import learn_lexicon, score_toxicity
 from lakeforge.llm.vector_search import nearest_vectors
@@ -68,13 +68,13 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Credentials in every document: counts by kind, all spans, and how many look live or copied."""
+    """Credentials in every document: counts by kind, all spans with those of live values found elsewhere, and how many look live or copied."""
     found = scan(load_table(spark, tables, "documents"))
     number = lambda field, value: F.size(F.filter("secrets", lambda s: s[field] == value)).cast("long")
-    spans = span_list(F.col("secrets"))
+    base = span_list(F.filter("secrets", lambda s: s["kind"] != COPY))
     return found.select(
-        "doc_id", *(number("kind", k).alias(f"n_{k}") for k in ("assign", "access", "hex")), F.sha2(spans, 256).alias("base_sha256"),
-        spans.alias("spans"), number("verdict", "live").alias("n_live"), number("verdict", "example").alias("n_example"))
+        "doc_id", *(number("kind", k).alias(f"n_{k}") for k in ("assign", "access", "hex")), F.sha2(base, 256).alias("base_sha256"),
+        span_list(F.col("secrets")).alias("spans"), number("verdict", "live").alias("n_live"), number("verdict", "example").alias("n_example"))
 
 
 def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:

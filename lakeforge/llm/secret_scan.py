@@ -3,7 +3,8 @@
 Patterns find candidates. Each distinct value is then counted over the whole
 corpus: a value that several owners hold was copied from documentation, one that
 a single owner holds is probably in use, in however many places. Such a value is
-masked wherever it stands, also where no pattern would find it.
+looked up among all words that mix letters and digits, which finds the places where
+it stands without a keyword, and it is masked wherever it stands.
 """
 
 from __future__ import annotations
@@ -31,8 +32,13 @@ KINDS = {
 _KEYWORD = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 
 _WORD = re.compile("[A-Za-z0-9]")
+#: A word of the characters of a value with at least one digit.
+_DIGIT_WORD = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]*+")
+#: The kind of a span that only the lookup of live values finds.
+COPY = "copy"
 
 _SPANS = "array<struct<kind:string,start:int,stop:int,value_start:int,value:string,random:boolean>>"
+_WORDS = "array<struct<start:int,stop:int,value:string>>"
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int, str]]:
@@ -50,6 +56,21 @@ def _core(value: str) -> str:
     return value.strip("+/_.=-") or value
 
 
+def mixed_words(text: str, spans: list[tuple[str, int, int, int, str]]) -> list[tuple[int, int, str]]:
+    """Start, end and text of the words outside ``spans`` that could be a value: letters and digits, six characters or more."""
+    found, covered, at = [], sorted((start, stop) for _, start, stop, *_ in spans), 0
+    for m in _DIGIT_WORD.finditer(text):
+        word = _core(m[0])
+        if len(word) < 6 or not re.search("[A-Za-z]", word):
+            continue
+        start = m.start() + m[0].index(word)
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        if at == len(covered) or covered[at][0] >= start + len(word):
+            found.append((start, start + len(word), word))
+    return found
+
+
 def _digest(value: str) -> str:
     return hashlib.sha256(_core(value).encode()).hexdigest()
 
@@ -67,8 +88,8 @@ def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", own
     ``value_start``, ``n_owners``, ``n_repositories`` and ``verdict``:
     ``example`` for a value that at least ``copied_by`` owners hold, or two owners
     in ``copied_into`` repositories; ``live`` for any other that follows a keyword,
-    is an access key or looks random, else ``weak``. Values are only kept as
-    SHA-256. Without ``repository_col`` each document is a repository. Null texts
+    is an access key or looks random, else ``weak``. Spans of kind ``copy`` are words
+    equal to a live value that no pattern found. Values are only kept as SHA-256. Without ``repository_col`` each document is a repository. Null texts
     hold nothing; null owners together count as one.
     """
     rows = docs.select(
@@ -76,14 +97,18 @@ def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", own
         F.coalesce(F.col(repository_col or id_col).cast("string"), F.lit("")).alias("repository"),
     )
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = stored(map_batches(rows, _scan, f"row_id long, doc_id {kind}, owner string, repository string, spans {_SPANS}"), "secrets")
+    found = stored(map_batches(rows, _scan, f"row_id long, doc_id {kind}, owner string, repository string, spans {_SPANS}, words {_WORDS}"), "secrets")
     each = found.select("row_id", "owner", "repository", F.posexplode("spans").alias("at", "span"))
     holders = each.select(F.col("span.value").alias("value"), "owner", "repository").groupBy("value").agg(
         F.count_distinct("owner").alias("n_owners"), F.count_distinct("repository").alias("n_repositories"))
     verdict = F.when((F.col("n_owners") >= copied_by) | ((F.col("n_owners") > 1) & (F.col("n_repositories") >= copied_into)), "example").when(
         F.col("span.random") | F.col("span.kind").isin("assign", "access"), "live").otherwise("weak")
-    judged = each.withColumn("value", F.col("span.value")).join(holders, "value").groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct(
-        "at", "span.kind", "span.start", "span.stop", "span.value_start", "value", "n_owners", "n_repositories", verdict.alias("verdict")))).alias("secrets"))
+    judged = stored(each.withColumn("value", F.col("span.value")).join(holders, "value").select(
+        "row_id", "span.start", "at", "span.kind", "span.stop", "span.value_start", "value", "n_owners", "n_repositories", verdict.alias("verdict")), "judged")
+    live = stored(judged.where("verdict = 'live'").select("value", "n_owners", "n_repositories", "verdict").distinct(), "live")
+    copies = found.select("row_id", F.explode("words").alias("word")).select("row_id", "word.*").join(broadcast_if_small(live, 200_000), "value")
+    places = judged.unionByName(copies.withColumns({"at": F.lit(-1), "kind": F.lit(COPY), "value_start": F.col("start")}))
+    judged = places.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct(*(c for c in judged.columns if c != "row_id")))).alias("secrets"))
     none = F.array().cast(judged.schema["secrets"].dataType)
     return found.select("row_id", "doc_id").join(judged, "row_id", "left").select("row_id", "doc_id", F.coalesce("secrets", none).alias("secrets"))
 
@@ -91,15 +116,17 @@ def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", own
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 33
     for batch in slices(batches, "text"):
-        spans = [
-            [{"kind": kind, "start": start, "stop": stop, "value_start": at, "value": _digest(value), "random": looks_random(value)}
-             for kind, start, stop, at, value in find_secrets(text or "")]
-            for text in batch["text"].to_pylist()
-        ]
+        spans, words = [], []
+        for text in batch["text"].to_pylist():
+            found = find_secrets(text or "")
+            spans.append([{"kind": kind, "start": start, "stop": stop, "value_start": at, "value": _digest(value), "random": looks_random(value)}
+                          for kind, start, stop, at, value in found])
+            words.append([{"start": start, "stop": stop, "value": _digest(word)} for start, stop, word in mixed_words(text or "", found)])
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("value_start", pa.int32()), ("value", pa.string()), ("random", pa.bool_())])
+        word = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("value", pa.string())])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(row, row + len(batch)), pa.int64()), batch["doc_id"], batch["owner"], batch["repository"], pa.array(spans, pa.list_(kind))],
-            ["row_id", "doc_id", "owner", "repository", "spans"],
+            [pa.array(range(row, row + len(batch)), pa.int64()), batch["doc_id"], batch["owner"], batch["repository"], pa.array(spans, pa.list_(kind)), pa.array(words, pa.list_(word))],
+            ["row_id", "doc_id", "owner", "repository", "spans", "words"],
         )
         row += len(batch)
 
@@ -116,12 +143,11 @@ def mask_live(docs: DataFrame, secrets: DataFrame, *, id_col: str = "doc_id", te
     look random must stand as a word of its own, and a plain word or number must
     follow a keyword, as elsewhere it is ordinary text.
     """
-    live = F.filter("secrets", lambda s: s["verdict"] == "live")
+    live = F.filter("secrets", lambda s: (s["verdict"] == "live") & (s["kind"] != COPY))
     found = secrets.where(F.size(live) > 0).select(F.col("doc_id").alias("secret_id"), F.explode(live).alias("secret"))
     found = stored(found.groupBy("secret_id").agg(F.collect_set("secret.value").alias("secret_values")), "live")
     ship_package(docs.sparkSession, lakeforge)
 
-
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = zip(batch["text"].to_pylist(), batch["digests"].to_pylist(), strict=True)

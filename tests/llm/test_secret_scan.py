@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lakeforge.llm.secret_scan import find_secrets, mask_live, scan, span_list
+from lakeforge.llm.secret_scan import find_secrets, mask_live, mixed_words, scan, span_list
 
 LIVE, COPIED = "q7Zk29LmPx04TtB8vRw1", "b65d7fddbf50d1e5c4aa1290"
 
@@ -41,3 +41,18 @@ def test_value_of_a_single_owner_is_live_in_however_many_documents(spark):
     assert {r.text for r in mask_live(docs, scan(docs)).collect()} == {"secret=<secret>"}
     shared = spark.createDataFrame([*rows, (99, f"secret={COPIED}", "t")], docs.schema)
     assert {s.verdict for r in scan(shared).collect() for s in r.secrets} == {"example"}
+
+
+def test_live_values_are_found_without_their_keyword(spark):
+    rows = [(1, f"token={LIVE}. password=hunter2", "a"), (2, f"é ({LIVE}), then hunter2. and secret=sunshine; sunshine hunter22 b4", "b"),
+            *((i, f"secret={COPIED}", f"s{i}") for i in range(3, 6)), (6, f"see {COPIED}x {LIVE}{LIVE}", "c"), (7, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    spans = {r.doc_id: r.spans for r in scan(docs).select("doc_id", span_list(F.col("secrets")).alias("spans")).collect()}
+    assert spans[2] == "copy:3:23,copy:31:38,assign:44:59" and spans[1] == "assign:0:27,assign:28:44"
+    assert spans[7] == "" and "copy" not in spans[3] + spans[6]
+
+
+def test_words_that_could_be_values():
+    text = "plain 123456 abc123 -x9y8z7w6- token=abc123 a1b2 " + "q" * 100_000 + " 9" + "r" * 8
+    expected = [(13, 19, "abc123"), (21, 29, "x9y8z7w6"), (len(text) - 9, len(text), "9rrrrrrrr")]
+    assert mixed_words(text, find_secrets(text)) == expected
