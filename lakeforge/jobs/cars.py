@@ -50,12 +50,12 @@ def text_to_orc(spark: SparkSession, text_root: str, database: str) -> DataFrame
     load (``INSERT OVERWRITE``), so the conversion can be rerun.
     """
     ext = delimited.declare_text_table(
-        spark, f"{database}.cars_e_csv", text_root, CARS_SCHEMA, comment="Data about cars from a public database"
+        spark, f"{database}.car_text", text_root, CARS_SCHEMA, comment="Engine, weight and fuel economy of car models"
     )
-    orc = f"{database}.cars_i_orc"
+    orc = f"{database}.car_models"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {orc} ({_ddl(CARS_SCHEMA)}) USING ORC "
-        "OPTIONS (compression 'zlib') COMMENT 'Data about cars from a public database'"
+        "OPTIONS (compression 'zlib') COMMENT 'Engine, weight and fuel economy of car models'"
     )
     spark.sql(f"INSERT OVERWRITE TABLE {orc} SELECT {', '.join(COLUMNS)} FROM {ext}")
     return spark.table(orc)

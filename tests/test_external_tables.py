@@ -32,7 +32,7 @@ def test_car_orc_external_table_checks_declared_columns(spark, tables):
     db = workspace.fresh_database(spark, "cars")
     text = write_text_files(tables, "car_lines")
     converted = cars.text_to_orc(spark, text, db)
-    location = cars.table_location(spark, f"{db}.cars_i_orc")
+    location = cars.table_location(spark, f"{db}.car_models")
     external = cars.external_orc_table(spark, f"{db}.cars_ext", location)
     assert sorted(rows_of_spark(external), key=repr) == sorted(rows_of_spark(converted), key=repr)
     spark.sql(f"DROP TABLE {db}.cars_ext")
@@ -42,4 +42,4 @@ def test_car_orc_external_table_checks_declared_columns(spark, tables):
         cars.external_orc_table(spark, f"{db}.cars_wrong", location, wrong)
     assert not spark.catalog.tableExists(f"{db}.cars_wrong")
     cars.text_to_orc(spark, text, db)
-    assert spark.table(f"{db}.cars_i_orc").count() == converted.count()
+    assert spark.table(f"{db}.car_models").count() == converted.count()

@@ -162,7 +162,7 @@ def test_text_export_round_trips_and_appends(spark, tables):
     managed = crime.managed_load(spark, root, db)
     assert managed.count() == sum(1 for r in _lines(tables, "crime_lines") if r["line_no"] > 1)
     crime.managed_load(spark, root, db)
-    assert managed.count() == spark.table(f"{db}.crimeinternal").count()
+    assert managed.count() == spark.table(f"{db}.staged_offenses").count()
     export = workspace.fresh_dir(spark, "export")
     back = crime.text_export(spark, managed, export, db)
     assert sorted(rows_of_spark(back), key=repr) == sorted(rows_of_spark(managed), key=repr)
