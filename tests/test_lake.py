@@ -26,6 +26,18 @@ def test_lake_job_matches_sql(spark, request, job, sql, ordered, which):
     assert_same_rows(job(spark, root), duck(root), sql, ordered=ordered)
 
 
+def test_exact_duplicates_deals_rows_out_before_counting(spark, monkeypatch):
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 10)
+    # made-up rows: 0 to 9 come twice, NULL three times
+    rows = spark.range(990).selectExpr("id AS a", "'x' AS b").union(spark.range(10).selectExpr("id", "'x'"))
+    rows = rows.union(spark.range(3).selectExpr("NULL", "'x'"))
+    found = L.exact_duplicates(rows)
+    assert sorted(found.collect(), key=repr) == sorted([(k, "x", 2) for k in range(10)] + [(None, "x", 3)], key=repr)
+    counted, read = found._jdf.queryExecution().sparkPlan().toString(), "Exchange hashpartitioning(a"
+    assert "HashAggregate" in counted.split(read)[0] and "HashAggregate" not in counted.split(read)[1]
+    assert ", 101)" in counted.split(read)[1].splitlines()[0]
+
+
 def test_repartition_write_makes_at_most_60_nonempty_files(spark, tables):
     out = L.lake_repartition_write(spark, tables)
     files = out.select(F.input_file_name().alias("f")).groupBy("f").count().collect()
