@@ -156,6 +156,21 @@ def test_stream_restart_applies_each_file_once_and_matches_batch(spark, tables):
     assert sorted(rows_of_spark(streamed), key=repr) == sorted(rows_of_spark(batch), key=repr)
 
 
+def test_stream_merges_many_small_files_in_few_batches(spark, tmp_path, monkeypatch):
+    # made-up extracts: file k reports incident k and reports incident 0 again
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for k in range(12):
+        (landing / f"{k:02d}.csv").write_text(f"header\nI{k:02d},{k:02d}\nI00,{k:02d}\n")
+    want = [("I00", 11)] + [(f"I{k:02d}", k) for k in range(1, 12)]
+    for name, least, n_batches in (("whole", 1 << 30, 1), ("halves", 1, 2)):
+        monkeypatch.setattr(file_upsert, "LEAST_BATCH", least)
+        store = str(tmp_path / name)
+        table = file_upsert.run_crime_upsert(spark, str(landing), store, f"{store}/_checkpoint")
+        assert sorted((r.incident_number, r.offense_code) for r in table.collect()) == want
+        assert sum(c.isdigit() for c in os.listdir(f"{store}/_checkpoint/commits")) == n_batches
+
+
 def test_text_export_round_trips_and_appends(spark, tables):
     db = workspace.fresh_database(spark, "export")
     root = write_text_files(tables, "crime_lines")
