@@ -1,14 +1,17 @@
 """Encode texts to the pieces of a SentencePiece BPE model, and decode them.
 
 Text is cut into marked words (the mark stands for a space, and no piece goes
-on past a word's end). The distinct words are sorted, which makes them a trie
-walked depth first: each word keeps the forward states of the prefix that it
+on past a word's end), and these where letters meet signs or other characters
+that no piece joins with them. The distinct words are sorted, which makes them a
+trie walked depth first: each word keeps the forward states of the prefix that it
 shares with the word before.
 
 A model of this kind merges neighbours by rank, and the highest sum of piece
 scores is not what it returns. The forward state of a prefix is therefore the
 last piece of its own encoding. One piece alone fits at each place: the one
-that stays apart from the state before it when the two are merged by rank.
+that stays apart from the state before it when the two are merged by rank. The
+pieces that end at a place follow from the longest end of the text that begins a
+piece, which is carried along from character to character.
 """
 
 from __future__ import annotations
@@ -27,11 +30,23 @@ from pyspark.sql import functions as F
 from lakeforge.llm.tasks import kept_in_worker, map_batches, slices
 
 MARK = "▁"
-#: Words and pairs of pieces that a task remembers from one slice of texts to the next, and bytes of text in a slice.
+#: Words, pairs of pieces and beginnings of pieces that a task remembers from one slice of texts to the next, and bytes of text in a slice.
 REMEMBERED, SLICE = 300_000, 1 << 19
 #: Flags for the hashes of words that one slice held; a word is remembered from its second slice on, as most never return.
 _FLAGS = 1 << 23
-_WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches a word: marks, and then characters of one kind. Characters that stand side by side in a piece are of one kind."""
+    kinds: dict[str, set[str]] = {}
+    for a, b in {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}:
+        if MARK not in (a, b):
+            one, other = sorted((kinds.setdefault(a, {a}), kinds.setdefault(b, {b})), key=len)
+            if one is not other:
+                other |= one
+                kinds.update(dict.fromkeys(one, other))
+    sets = [re.escape("".join(sorted(k))) for k in sorted({id(k): k for k in kinds.values()}.values(), key=len, reverse=True)]
+    return re.compile(f"{MARK}*(?:{'|'.join([*(f'[{k}]+' for k in sets), f'[^{MARK}{"".join(sets)}]+'])})|{MARK}+")
 
 
 class PieceCodec:
@@ -39,75 +54,95 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.ids, self.ranks, self.texts = {}, {}, []
-        self.bytes = [0] * 256
+        self.ids, self.ranks, self.texts = {}, {}, []  # ids are the bytes of 32-bit numbers
+        self.bytes = [b""] * 256
         for i in range(processor.vocab_size()):
-            piece = processor.id_to_piece(i)
+            piece, code = processor.id_to_piece(i), np.int32(i).tobytes()
             if processor.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
+                self.bytes[int(piece[3:5], 16)] = code
                 self.texts.append(bytes([int(piece[3:5], 16)]))
             elif processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i):
                 self.texts.append(b"")
             else:
-                self.ids[piece], self.ranks[piece] = i, -processor.get_score(i)
+                self.ids[piece], self.ranks[piece] = code, -processor.get_score(i)
                 self.texts.append(piece.replace(MARK, " ").encode())
-        lengths = defaultdict(set)
-        for piece in self.ids:
-            lengths[piece[-2:]].add(len(piece))
-        #: Lengths of the pieces that end in two given characters, longest first.
-        self.lengths = {tail: sorted(n - {1}, reverse=True) for tail, n in lengths.items()}
-        self._apart: dict[str, bool] = {}  # by both pieces with a zero character between them, which takes less memory than a pair
+        self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        self.pattern = word_pattern(self.ids)
+        #: By piece: whether it stays apart from the piece before it.
+        self._apart: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
+        self._n_apart = 0
+        self._ends: dict[str, tuple[str, list]] = {}
         self._words: dict[str, bytes] = {}
         self._met = bytearray(_FLAGS)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the model's rule: join the neighbours with the best rank, leftmost first, until none can."""
-        parts = list(text)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == np.inf:
-                break
+        parts, rank = list(text), self.ranks.get
+        ranks = [rank(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while ranks and (best := min(ranks)) < np.inf:
+            at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in range(max(0, at - 1), min(at + 1, len(ranks))):
+                ranks[i] = rank(parts[i] + parts[i + 1], np.inf)
         return parts
 
     def _fits(self, before: str, piece: str) -> bool:
         """Whether the two stay apart when merged; remembered for the next words."""
-        if len(self._apart) >= REMEMBERED:
-            self._apart.clear()
-        apart = self._apart[f"{before}\0{piece}"] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        if self._n_apart >= REMEMBERED:
+            for known in self._apart.values():
+                known.clear()
+            self._n_apart = 0
+        self._n_apart += 1
+        apart = self._apart[piece][before] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return apart
 
+    def _end(self, text: str) -> tuple[str, list]:
+        """The longest end of ``text`` that begins a piece, and the pieces of two or more characters that ``text`` ends in, longest first."""
+        if len(self._ends) >= REMEMBERED:
+            self._ends.clear()
+        end = text
+        while end and end not in self.beginnings:
+            end = end[1:]
+        pieces = [end[i:] for i in range(len(end) - 1) if end[i:] in self.ids]
+        found = self._ends[text] = self._ends.get(end) or (end, [(p, len(p), self._apart[p]) for p in pieces])
+        return found
+
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each distinct marked word, as the bytes of 32-bit numbers."""
-        out, previous, states = {}, "", [""]
-        ids, lengths, apart = self.ids, self.lengths, self._apart
+        out, previous, states, ends = {}, "", [""], [""]
+        ids, known = self.ids, self._ends
         for word in sorted(words):
             shared, top = 0, min(len(word), len(previous))
             while shared < top and word[shared] == previous[shared]:
                 shared += 1
-            del states[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for length in lengths.get(word[max(0, end - 2):end], ()):
-                    if length <= end and (piece := word[end - length:end]) in ids:
-                        before = states[end - length]
-                        fits = apart.get(f"{before}\0{piece}")
-                        if fits or fits is None and self._fits(before, piece):
-                            states.append(piece)
-                            break
+            del states[shared + 1:], ends[shared + 1:]
+            end = ends[shared]
+            for char in word[shared:]:
+                end += char
+                end, pieces = known.get(end) or self._end(end)
+                ends.append(end)
+                for piece, length, apart in pieces:
+                    before = states[-length]
+                    fits = apart.get(before)
+                    if fits or fits is None and self._fits(before, piece):
+                        states.append(piece)
+                        break
                 else:
-                    states.append(word[end - 1])
-            found, end = [], len(word)
-            while end:
-                piece = states[end]
-                found.append([ids[piece]] if piece in ids else [self.bytes[b] for b in piece.encode()])
-                end -= len(piece)
-            out[word] = np.fromiter(chain.from_iterable(reversed(found)), np.int32).tobytes()
+                    states.append(char)
+            found, at = [], len(word)
+            while at:
+                piece = states[at]
+                found.append(ids.get(piece) or b"".join([self.bytes[b] for b in piece.encode()]))
+                at -= len(piece)
+            found.reverse()
+            out[word] = b"".join(found)
             previous = word
         return out
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; null and empty texts have none."""
-        split = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        split = [self.pattern.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         known = self._words
         new = set(chain.from_iterable(split)).difference(known)
         if len(known) + len(new) > REMEMBERED:

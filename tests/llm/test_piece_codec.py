@@ -22,6 +22,22 @@ def test_same_ids_as_the_library():
     assert [codec.decode(ids) for ids in encoded] == texts
 
 
+def test_a_word_is_encoded_once_whatever_signs_stand_beside_it():
+    encoded = []
+
+    class Watched(PieceCodec):
+        def encode_words(self, words):
+            encoded.extend(words)
+            return super().encode_words(words)
+
+    with open(MODEL, "rb") as f:
+        model = f.read()
+    text = "cat cat, cat. cat!? cat\ncat; (cat)"
+    [ids] = Watched(model).encode([text])
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
+    assert sorted(w for w in encoded if "cat" in w) == ["cat", "▁cat"]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 50_000), (3, "a▁b"), (None, "x")], "doc_id long, text string")
     rows = encode_pieces(docs, MODEL).collect()
