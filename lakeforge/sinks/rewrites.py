@@ -43,7 +43,7 @@ def rewrite_partitions(df: DataFrame, root: str, keys: Sequence[str], files: Map
     rows = rows.withColumn(_FILE, (F.col("_first") + F.col("_row") % F.col("_n")).cast("int")).drop(*names, "_first", "_n", "_row")
     staged = f"{root.rstrip('/')}/_rewrites/{uuid.uuid4().hex}"
     rows.repartitionById(first, _FILE).write.partitionBy(*keys).parquet(staged)
-    _overwrite(spark, staged, root, keys)
+    _overwrite(spark, staged, root, keys, first)
     workspace.remove_new_dir(spark, staged)
 
 
@@ -56,9 +56,10 @@ def finish_rewrites(spark: SparkSession, root: str, keys: Sequence[str]) -> None
             _overwrite(spark, f"{folder}/{name}", root, keys)
 
 
-def _overwrite(spark: SparkSession, staged: str, root: str, keys: Sequence[str]) -> None:
+def _overwrite(spark: SparkSession, staged: str, root: str, keys: Sequence[str], n_files: int | None = None) -> None:
+    """Overwrite the live partitions from the copy; without ``n_files`` its files are counted from its rows."""
     schema = with_partition_columns(spark.read.parquet(staged).schema, keys)
     rows = spark.read.schema(schema).parquet(staged)
-    n = rows.agg(F.max(_FILE)).first()[0] + 1
+    n = n_files or rows.agg(F.max(_FILE)).first()[0] + 1
     rows.repartitionById(n, _FILE).drop(_FILE).write.option("partitionOverwriteMode", "dynamic").partitionBy(*keys).mode("overwrite").parquet(root)
     workspace.make_mark(spark, f"{staged}/_APPLIED")

@@ -93,6 +93,15 @@ def test_partitions_spread_over_an_exact_number_of_files(spark, rows, tmp_path):
     assert {k: files[k] for k in wanted} == wanted and all_rows(read_lake(spark, root)) == all_rows(rows)
 
 
+def test_the_copy_is_not_read_to_count_its_files(spark, rows, tmp_path, monkeypatch):
+    root, keys, told, overwrite = str(tmp_path / "lake"), ["partition_version", "dt"], [], rewrites._overwrite
+    lake_upkeep.append_delivery(spark, rows, root, "all")
+    wanted = {(r[0], r[1]): 2 for r in sorted(rows.select(*keys).distinct().collect())[:3]}
+    monkeypatch.setattr(rewrites, "_overwrite", lambda *args: told.append(args[4:]) or overwrite(*args))
+    rewrites.rewrite_partitions(read_lake(spark, root), root, keys, wanted)
+    assert told == [(6,)] and all_rows(read_lake(spark, root)) == all_rows(rows)
+
+
 @pytest.mark.parametrize("lost", [False, True])
 def test_a_stopped_compaction_is_completed(spark, rows, tmp_path, monkeypatch, lost):
     root = str(tmp_path / "lake")
