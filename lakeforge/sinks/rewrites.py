@@ -7,6 +7,9 @@ still holds every row: ``finish_rewrites`` repeats the overwrite, which gives
 the same files again. Partitions that are not part of the rewrite keep theirs.
 A rewrite that ends removes its copy, so rows that it took out are gone for good;
 the copy of one that stopped stays, marked as applied once it has been.
+
+A dataset without partitions has nothing to lose, so its first rows are written
+once, in place. If that write stops, the caller gives the same rows again.
 """
 
 from __future__ import annotations
@@ -41,6 +44,9 @@ def rewrite_partitions(df: DataFrame, root: str, keys: Sequence[str], files: Map
     match = [df[k] == placed[c] for k, c in zip(keys, names, strict=True)]
     rows = df.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(placed), match)
     rows = rows.withColumn(_FILE, (F.col("_first") + F.col("_row") % F.col("_n")).cast("int")).drop(*names, "_first", "_n", "_row")
+    if not any(name.startswith(f"{keys[0]}=") for name in workspace.list_dir(spark, root)):
+        _write(rows, first, root, keys)
+        return
     staged = f"{root.rstrip('/')}/_rewrites/{uuid.uuid4().hex}"
     rows.repartitionById(first, _FILE).write.partitionBy(*keys).parquet(staged)
     _overwrite(spark, staged, root, keys, first)
@@ -61,5 +67,10 @@ def _overwrite(spark: SparkSession, staged: str, root: str, keys: Sequence[str],
     schema = with_partition_columns(spark.read.parquet(staged).schema, keys)
     rows = spark.read.schema(schema).parquet(staged)
     n = n_files or rows.agg(F.max(_FILE)).first()[0] + 1
-    rows.repartitionById(n, _FILE).drop(_FILE).write.option("partitionOverwriteMode", "dynamic").partitionBy(*keys).mode("overwrite").parquet(root)
+    _write(rows, n, root, keys)
     workspace.make_mark(spark, f"{staged}/_APPLIED")
+
+
+def _write(rows: DataFrame, n_files: int, root: str, keys: Sequence[str]) -> None:
+    """Make the rows the whole content of their partitions; others stay."""
+    rows.repartitionById(n_files, _FILE).drop(_FILE).write.option("partitionOverwriteMode", "dynamic").partitionBy(*keys).mode("overwrite").parquet(root)

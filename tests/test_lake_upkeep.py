@@ -102,6 +102,16 @@ def test_the_copy_is_not_read_to_count_its_files(spark, rows, tmp_path, monkeypa
     assert told == [(6,)] and all_rows(read_lake(spark, root)) == all_rows(rows)
 
 
+def test_the_first_rows_of_a_dataset_are_written_once(spark, rows, tmp_path, monkeypatch):
+    root, keys = str(tmp_path / "lake"), ["partition_version", "dt"]
+    wanted = {(r[0], r[1]): i % 3 + 1 for i, r in enumerate(sorted(rows.select(*keys).distinct().collect()))}
+    monkeypatch.setattr(rewrites, "_overwrite", lambda *_: pytest.fail("there was nothing to make a copy for"))
+    rewrites.rewrite_partitions(rows, root, keys, wanted)
+    files = Counter(tuple(part.split("=")[1] for part in f.split("/")[-3:-1]) for f in data_files(root))
+    assert files == wanted and all_rows(read_lake(spark, root)) == all_rows(rows)
+    assert "_rewrites" not in os.listdir(root)
+
+
 @pytest.mark.parametrize("lost", [False, True])
 def test_a_stopped_compaction_is_completed(spark, rows, tmp_path, monkeypatch, lost):
     root = str(tmp_path / "lake")

@@ -296,3 +296,26 @@ def test_keyed_load_counts_rejected_rows_in_the_same_pass(spark, request, which)
     blank = staged.where("incident_number IS NULL OR incident_number = ''").count()
     assert stats == {"accepted": staged.count() - blank, "rejected": blank}
     assert store.table().where("incident_number IS NULL").count() == 0
+
+
+def _made_up_extracts(spark):
+    """Two extracts invented for these tests, with repeated, empty and NULL incident numbers and lines that come twice."""
+    rows = []
+    for f in ("a.csv", "b.csv"):
+        keys = ["header", *(f"I{i % 40}" for i in range(60)), "", "\\N", "I7", f"only-{f}"]
+        rows += [(f, n, f"{k},{n},group,{'' if n % 3 else f},D{n % 4}") for n, k in enumerate(keys, 1)]
+    return spark.createDataFrame([*rows, *rows[50:]], "source_file string, line_no long, line string")
+
+
+def test_a_first_load_that_stopped_is_repeated(spark, tmp_path):
+    lines = _made_up_extracts(spark)
+    store = crime.KeyedStore(spark, str(tmp_path / "store"))
+    store.apply(crime.staged_rows(lines))
+    want = sorted(rows_of_spark(store.table()), key=repr)
+    assert len(want) == 42
+    for i, bucket in enumerate(sorted(n for n in os.listdir(store.keyed.path) if n.startswith("bucket="))):
+        if i % 2:  # the stop came before these were in place
+            os.rename(os.path.join(store.keyed.path, bucket), str(tmp_path / bucket))
+    assert store.table().count() < len(want)
+    store.apply(crime.staged_rows(lines))
+    assert sorted(rows_of_spark(store.table()), key=repr) == want
