crime_keyed_cells: group a first load by key once

Symptom: loading extracts into an empty keyed table grouped and sorted the whole batch by key a second time.
Evidence: over 401,568 lines the batch had one row for each of its 312,001 keys, and was then merged with a table that had no rows yet; this second sort was also the largest task in memory.
Fix: with nothing stored, the batch is written as it is. Later batches are merged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 817 -> 586 s, shuffle 3.04 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 10.20 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 2938 -> 2050 s, shuffle 18.44 -> 11.94 GB, spill 11.26 -> 5.60 GB, read 34.28 -> 31.85 GB, longest task 39 -> 50 s, peak JVM execution memory of a task 1879 -> 470 MB; with hot keys, at 1 GB of input CPU 761 -> 602 s, shuffle 3.04 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 10.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -49,8 +49,10 @@ class KeyedTable:
         try:
             touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
             stored = self._stored()
-            both = batch if stored is None else batch.unionByName(stored.where(F.col(BUCKET).isin(touched)))
-            merged = keyed.merge_cells(both, [self.key, BUCKET], self.columns)
+            merged = batch  # one row per key already
+            if stored is not None:
+                both = batch.unionByName(stored.where(F.col(BUCKET).isin(touched)))
+                merged = keyed.merge_cells(both, [self.key, BUCKET], self.columns)
             rewrites.rewrite_partitions(merged, self.path, [BUCKET], {(b,): 1 for b in touched})
         finally:
             batch.unpersist()

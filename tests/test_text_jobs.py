@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeforge.jobs import cars, crime, crops, vaccination
+from lakeforge.operators import keyed
 from lakeforge.plans import workspace
 from lakeforge.sources.lines import read_lines
 from lakeforge.streaming import file_upsert
@@ -319,3 +320,13 @@ def test_a_first_load_that_stopped_is_repeated(spark, tmp_path):
     assert store.table().count() < len(want)
     store.apply(crime.staged_rows(lines))
     assert sorted(rows_of_spark(store.table()), key=repr) == want
+
+
+def test_a_first_load_is_grouped_by_key_once(spark, tmp_path, monkeypatch):
+    lines = _made_up_extracts(spark)
+    by_file = crime.KeyedStore(spark, str(tmp_path / "by-file"))
+    stats = [by_file.apply(crime.staged_rows(lines.where(F.col("source_file") == f))) for f in ("b.csv", "a.csv")]
+    monkeypatch.setattr(keyed, "merge_cells", lambda *_: pytest.fail("there was nothing to merge with"))
+    at_once = crime.KeyedStore(spark, str(tmp_path / "at-once"))
+    assert at_once.apply(crime.staged_rows(lines)) == {k: sum(s[k] for s in stats) for k in ("accepted", "rejected")}
+    assert sorted(rows_of_spark(at_once.table()), key=repr) == sorted(rows_of_spark(by_file.table()), key=repr)
